@@ -48,8 +48,13 @@ def all_bronze(spark: SparkSession, folder: str, before: str | None = None) -> d
 
 
 def silver_once(spark: SparkSession, folder: str, before: str | None = None, as_of: str = AS_OF) -> silver_jobs.State:
-    """Silver state of one run over all rows landed before `before` (all rows if None)."""
-    return silver_jobs.run_silver(all_bronze(spark, folder, before), None, as_of)
+    """Silver state of one run over all rows landed before `before` (all rows if None).
+
+    Each silver table is stored once and read back, so later jobs scan stored files
+    instead of re-deriving the whole chain, and a lost executor recomputes from them.
+    """
+    store = TableStore(spark, fresh_workspace(spark, "silver"))
+    return silver_jobs.run_silver(all_bronze(spark, folder, before), None, as_of, store.saver("run"))
 
 
 def two_step(spark: SparkSession, folder: str, as_of: str = AS_OF, split: str = SPLIT) -> tuple[silver_jobs.State, silver_jobs.State]:
