@@ -39,3 +39,11 @@ def test_history_has_one_open_contiguous_version_per_customer(spark, sf0001):
     w = Window.partitionBy("customer_id").orderBy("effective_from")
     gaps = dim.withColumn("_next", F.lead("effective_from").over(w)).where(F.col("_next").isNotNull() & (F.col("_next") != F.col("effective_to")))
     assert gaps.count() == 0
+
+
+def test_history_applied_by_landing_day_equals_the_build(spark, sf0001):
+    from ledgerflow.plans.history import customer_history_apply, customer_history_build
+
+    applied = customer_history_apply(spark, sf0001)
+    built = customer_history_build(spark, sf0001)
+    assert applied.exceptAll(built).count() == 0 and built.exceptAll(applied).count() == 0
