@@ -67,10 +67,6 @@ def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.silver_orders(bronze(spark, folder, ORDERS), dim, products, {})["fact_orders"]
 
 
-def _silver_orders_table(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_orders(spark, folder)
-
-
 def _newest(spark: SparkSession, folder: str, entity) -> DataFrame:
     valid, _ = jobs.valid_rows(bronze(spark, folder, entity), entity)
     return latest_version(valid, entity)
@@ -78,24 +74,24 @@ def _newest(spark: SparkSession, folder: str, entity) -> DataFrame:
 
 def silver_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Payments of silver orders; failed and pending payments stay."""
-    return jobs.silver_payments(bronze(spark, folder, PAYMENTS), _silver_orders_table(spark, folder), {})["fact_payments"]
+    return jobs.silver_payments(bronze(spark, folder, PAYMENTS), silver_orders(spark, folder), {})["fact_payments"]
 
 
 def silver_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Shipment events of silver orders; a null carrier is kept."""
-    return jobs.silver_shipments(bronze(spark, folder, SHIPMENTS), _silver_orders_table(spark, folder), {})[
+    return jobs.silver_shipments(bronze(spark, folder, SHIPMENTS), silver_orders(spark, folder), {})[
         "fact_shipment_events"
     ]
 
 
 def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Newest valid payments whose order is not a silver order, kept whole and tagged."""
-    return integrity.child_orphans(_newest(spark, folder, PAYMENTS), _silver_orders_table(spark, folder))
+    return integrity.child_orphans(_newest(spark, folder, PAYMENTS), silver_orders(spark, folder))
 
 
 def orphan_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Newest valid shipment events whose order is not a silver order, kept whole and tagged."""
-    return integrity.child_orphans(_newest(spark, folder, SHIPMENTS), _silver_orders_table(spark, folder))
+    return integrity.child_orphans(_newest(spark, folder, SHIPMENTS), silver_orders(spark, folder))
 
 
 def distinct_parent_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Silver jobs: validate, deduplicate, check parents, quarantine and merge.
 
-Each job rereads all bronze rows of its entity, as the reference design does, so orphans
+Each job rereads all bronze rows of its entity, so orphans
 heal once their parent arrives and late rows are judged against everything seen. The order
 is validate, deduplicate, check parents: an invalid newest row lets an older valid one win,
 and an orphaned newest row leaves the stored row as it was. Dimensions run before orders,
@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerflow.entities import (
     CUSTOMER_TRACKED,
@@ -195,6 +194,3 @@ def sales_inputs(state: State) -> dict[str, DataFrame]:
         "shipments": state["fact_shipment_events"],
     }
 
-
-def only_passing(df: DataFrame) -> DataFrame:
-    return df.where(F.col("dq_pass"))

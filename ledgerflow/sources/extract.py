@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.dedup import latest_per_key
 from ledgerflow.sources.landing import write_landing
-from ledgerflow.sources.tables import try_read_table
 
 MARK_SCHEMA = "watermark timestamp_ntz"
 
@@ -132,14 +131,3 @@ def extract_active_sources(
     )
     return out.select("source_table", "target_path", "rows_extracted", F.col("new_watermark").cast("timestamp_ntz"))
 
-
-__all__ = [
-    "extract_active_sources",
-    "extract_full",
-    "extract_incremental",
-    "read_jdbc",
-    "read_mark",
-    "source_as_of",
-    "try_read_table",
-    "write_mark",
-]
