@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.entities import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity
 from ledgerflow.operators.merge import insert_new
 from ledgerflow.operators.quality import row_fingerprint as fingerprint_rows
 from ledgerflow.operators.quality import rule_failures, tagged_split, validate_entity
-from ledgerflow.plans.landed import AS_OF, bronze
+from ledgerflow.plans.landed import AS_OF, bronze, silver_once
 from ledgerflow.plans.silver import silver_customers
 from ledgerflow.sources.tables import TableStore, fresh_workspace
 
@@ -71,3 +74,31 @@ def quarantine_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
     failures = rule_failures(_validated(spark, folder, ORDERS), ORDERS.bronze_columns)
     first = store.write("orders_quarantine", "r1", failures.dropDuplicates(["dq_record_id"]))
     return store.write("orders_quarantine", "r2", insert_new(first, failures, ["dq_record_id"]))
+
+
+QUARANTINES = (
+    ("customers", "customers_quarantine", "dq_reason"),
+    ("products", "products_quarantine", "dq_reason"),
+    ("orders", "orders_quarantine", "dq_reason"),
+    ("orders", "order_errors", "error_reason"),
+    ("payments", "payments_quarantine", "dq_reason"),
+    ("payments", "payment_errors", "error_reason"),
+    ("shipments", "shipments_quarantine", "dq_reason"),
+    ("shipments", "shipment_errors", "error_reason"),
+)
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per entity, error type and reason after one silver run.
+
+    Rule failures count by their joined reason text; integrity errors by their reason.
+    """
+    state = silver_once(spark, folder)
+    parts = [
+        state[table]
+        .groupBy("error_type", F.col(reason).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(entity).alias("entity"), "error_type", "reason", "rows")
+        for entity, table, reason in QUARANTINES
+    ]
+    return reduce(DataFrame.unionByName, parts)

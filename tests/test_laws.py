@@ -47,3 +47,14 @@ def test_history_applied_by_landing_day_equals_the_build(spark, sf0001):
     applied = customer_history_apply(spark, sf0001)
     built = customer_history_build(spark, sf0001)
     assert applied.exceptAll(built).count() == 0 and built.exceptAll(applied).count() == 0
+
+
+def test_quarantine_summary_counts_every_quarantined_row(spark, sf0001):
+    from ledgerflow.plans.landed import silver_once
+    from ledgerflow.plans.quality import QUARANTINES, quarantine_summary
+
+    summary = {(r["entity"], r["reason"], r["error_type"]): r["rows"] for r in quarantine_summary(spark, sf0001).collect()}
+    state = silver_once(spark, sf0001)
+    for entity, table, reason in QUARANTINES:
+        for row in state[table].groupBy(reason, "error_type").count().collect():
+            assert summary[(entity, row[reason], row["error_type"])] == row["count"]
