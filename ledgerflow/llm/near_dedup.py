@@ -28,6 +28,9 @@ COORDINATES, MATCHES = 48, 22
 #: in `MATCHES` places, the rarest so many tokens of each have one in common.
 PREFIX = COORDINATES - MATCHES + 1
 
+#: Documents of a group that one block compares with as many others.
+BLOCK_DOCS = 1000
+
 _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64))[:, None]
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -63,8 +66,8 @@ def _whole_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(CASELESS_VALUES)
         for batch in batches:
-            sets = [hashes.tobytes() for hashes in shingle_sets(batch.column(1), words, hasher)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "hashes"])
+            sets = [hashes.view(np.int64) for hashes in shingle_sets(batch.column(1), words, hasher)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "hashes"])
 
     return run
 
@@ -74,7 +77,7 @@ def _similar(percent: int):
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+                a, b = left.values.to_numpy(), right.values.to_numpy()
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -83,7 +86,10 @@ def _similar(percent: int):
 
 
 def _postings(sketches: DataFrame, percent: int) -> DataFrame:
-    """`place, doc_id, size`: the places of the inverted index at which each document is posted.
+    """`place, doc_id, size, popularity`: the places of the inverted index at which each document is posted.
+
+    `popularity` counts how many documents share its tokens. Of a group of edited copies the common origin
+    has the most, as it differs least from all others.
 
     A place is a token with a range of set sizes. Sets that pass have sizes so close that their ranges
     are the same or neighbours, so each document is posted under its own range and the next.
@@ -98,33 +104,109 @@ def _postings(sketches: DataFrame, percent: int) -> DataFrame:
     ranked = known.select(
         "*",
         F.count("*").over(own).alias("n_shared"),
+        F.sum("held_by").over(own).alias("popularity"),
         F.row_number().over(own.orderBy("held_by", "token")).alias("rank"),
     ).where(F.col("rank") + COORDINATES - F.col("n_shared") <= PREFIX)
     size_range = F.floor(F.log("size") / -float(np.log(percent / 100)) + 1e-9).cast("int")
     return ranked.select(
-        F.explode(F.array(size_range, size_range + 1)).alias("range"), "token", "doc_id", "size"
-    ).select(F.struct("token", "range").alias("place"), "doc_id", "size")
+        F.explode(F.array(size_range, size_range + 1)).alias("range"), "token", "doc_id", "size", "popularity"
+    ).select(F.struct("token", "range").alias("place"), "doc_id", "size", "popularity")
+
+
+def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """`doc_id, hashes`: the whole shingle sets of some documents."""
+    texts = join_checked(docs.select("doc_id", "text"), stored(wanted.distinct(), "wanted_docs"), "doc_id", "left_semi", 24)
+    hashed = texts.mapInArrow(_whole_sets(words), "doc_id long, hashes array<long>")
+    return stored(hashed.dropDuplicates(["doc_id"]), "shingle_sets")
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs `a, b` whose signatures agree often enough and whose whole sets pass."""
-    signed = lambda name, to: sketches.select(F.col("doc_id").alias(name), F.col("signature").alias(to))
+    named = lambda table, value, name, to: table.select(F.col("doc_id").alias(name), F.col(value).alias(to))
     equal = F.zip_with("left", "right", lambda x, y: x == y)
     likely = stored(
-        pairs.join(signed("a", "left"), "a")
-        .join(signed("b", "right"), "b")
+        pairs.join(named(sketches, "signature", "a", "left"), "a")
+        .join(named(sketches, "signature", "b", "right"), "b")
         .where(F.size(F.filter(equal, lambda e: e)) >= MATCHES)
         .select("a", "b"),
         "likely_pairs",
     )
-    needed = stored(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "paired_docs")
-    texts = join_checked(docs.select("doc_id", "text"), needed, "doc_id", "left_semi", 24)
-    sets = stored(
-        texts.mapInArrow(_whole_sets(words), "doc_id long, hashes binary").dropDuplicates(["doc_id"]), "shingle_sets"
+    sets = _sets(docs, likely.select(F.col("a").alias("doc_id")).union(likely.select("b")), words)
+    both = likely.join(named(sets, "hashes", "a", "left"), "a").join(named(sets, "hashes", "b", "right"), "b")
+    return stored(both.select("a", "b", "left", "right").mapInArrow(_similar(percent), "a long, b long"), "links")
+
+
+def _agreeing(one: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which of the signatures laid end to end agree with one often enough."""
+    return (flat.reshape(-1, COORDINATES) == one).sum(axis=1) >= MATCHES
+
+
+def _overlapping(percent: int):
+    def compare(one: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which of the sets laid end to end are similar enough to one."""
+        one = np.sort(one)
+        at = np.minimum(np.searchsorted(one, flat), len(one) - 1)
+        both = np.add.reduceat((one[at] == flat).astype(np.int64), starts)
+        return 100 * both >= percent * (len(one) + sizes - both)
+
+    return compare
+
+
+def _compared(compare, whole_sets: bool):
+    """Compare each outside document of a block with all others of the block in different components.
+
+    On signatures, this names every document that met another one, as `a` and `b` alike. On whole sets, it
+    gives links: one for each component that a document is linked to is enough, so a block gives no more
+    rows than it has pairs of outside documents and components.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("block")
+        block, doc, component, outside = (table.column(c).to_numpy() for c in ("block", "doc_id", "component", "outside"))
+        values = table.column("value").combine_chunks()
+        bounds, flat = values.offsets.to_numpy(), values.values.to_numpy()
+        links_a, links_b, met = [doc[:0]], [doc[:0]], np.zeros(len(doc), bool)
+        edges = np.append(np.flatnonzero(np.append(True, block[1:] != block[:-1])), len(block))
+        for first, last in zip(edges[:-1], edges[1:], strict=True):
+            starts = bounds[first:last] - bounds[first]
+            sizes, part = np.diff(bounds[first : last + 1]), flat[bounds[first] : bounds[last]]
+            for i in np.flatnonzero(outside[first:last]) + first:
+                passed = compare(flat[bounds[i] : bounds[i + 1]], part, starts, sizes)
+                linked = np.flatnonzero(passed & (component[first:last] != component[i])) + first
+                if whole_sets:
+                    _, one_each = np.unique(component[linked], return_index=True)
+                    links_b.append(doc[linked[one_each]])
+                    links_a.append(np.full(len(one_each), doc[i]))
+                elif len(linked):
+                    met[linked] = met[i] = True
+        found = doc[met]
+        a, b = (np.concatenate(links_a), np.concatenate(links_b)) if whole_sets else (found, found)
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return run
+
+
+def _between_components(members: DataFrame, values: DataFrame, compare, whole_sets: bool) -> DataFrame:
+    """What `_compared` finds between different components of a group, as `a, b`.
+
+    `members` has `main, doc_id, component, outside`. A large group is dealt out in blocks of outside documents
+    by blocks of all documents, so that no task holds a whole group.
+    """
+    sizes = members.groupBy("main").agg(
+        F.ceil(F.count_if("outside") / BLOCK_DOCS).cast("int").alias("rows"), F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("columns")
+    )
+    placed = members.join(sizes, "main").join(values, "doc_id")
+    turn = F.xxhash64("doc_id")
+    every_row = F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row")
+    all_docs = placed.select("*", every_row).withColumn("column", F.pmod(turn, "columns")).withColumn("outside", F.lit(False))
+    every_column = F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column")
+    outside = placed.where("outside").withColumn("row", F.pmod(turn, "rows")).select("*", every_column)
+    kept = ("doc_id", "component", "outside", "value")
+    dealt = all_docs.select(F.xxhash64("main", F.col("row").cast("long"), F.col("column").cast("long")).alias("block"), *kept).union(
+        outside.select(F.xxhash64("main", F.col("row").cast("long"), F.col("column").cast("long")).alias("block"), *kept)
     )
-    held = lambda name, to: sets.select(F.col("doc_id").alias(name), F.col("hashes").alias(to))
-    both = likely.join(held("a", "left"), "a").join(held("b", "right"), "b").select("a", "b", "left", "right")
-    return stored(both.mapInArrow(_similar(percent), "a long, b long"), "links")
+    tasks = max(1, members.count() // BLOCK_DOCS)
+    return dealt.groupBy(F.pmod("block", F.lit(tasks)).alias("task")).applyInArrow(_compared(compare, whole_sets), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -135,7 +217,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     lead to, and that document is kept. Links are confirmed on the whole sets.
 
     Documents with equal sets form a class, and one stands for it. Within a place of the index every
-    document is first compared with the least one there, which joins most of a group without
+    document is first compared with the most typical one there, which joins most of a group without
     comparing its members with each other. Where a place then still holds several components, the
     documents outside its largest one are compared with all that are there.
 
@@ -151,13 +233,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketches = stored(classes.select("first.doc_id", "size", "first.signature"), "classes")
     postings = stored(_postings(sketches, percent), "postings")
 
-    least = postings.groupBy("place").agg(F.min("doc_id").alias("a"), F.min_by("size", "doc_id").alias("a_size"))
+    centre = postings.groupBy("place").agg(
+        F.max_by(F.struct("doc_id", "size"), F.struct("popularity", -F.col("doc_id"))).alias("centre")
+    )
     close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    first_pairs = (
-        postings.join(least, "place")
-        .where((F.col("a") < F.col("doc_id")) & close(F.col("a_size"), F.col("size")))
-        .select("a", F.col("doc_id").alias("b"))
-        .distinct()
+    first_pairs = stored(
+        postings.join(centre, "place")
+        .where((F.col("centre.doc_id") != F.col("doc_id")) & close(F.col("centre.size"), F.col("size")))
+        .select(F.least("centre.doc_id", "doc_id").alias("a"), F.greatest("centre.doc_id", "doc_id").alias("b"))
+        .distinct(),
+        "first_pairs",
     )
     links = _confirmed(first_pairs, sketches, numbered, words, percent)
     names = connected_components(links)
@@ -173,17 +258,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("components")
     )
     split = stored(named.join(main.where("components > 1").drop("components"), "place"), "split_places")
-    outside = split.where("component != main").select(
-        "place", F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component")
-    )
-    later_pairs = (
-        split.join(outside, "place")
-        .where((F.col("component") != F.col("other_component")) & close(F.col("size"), F.col("other_size")))
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-        .distinct()
-        .join(first_pairs, ["a", "b"], "left_anti")
+    members = stored(
+        split.groupBy("main", "doc_id").agg(F.first("component").alias("component")).withColumn("outside", F.expr("component != main")),
+        "split_groups",
     )
-    more = _confirmed(later_pairs, sketches, numbered, words, percent)
+    signed = sketches.select("doc_id", F.col("signature").alias("value"))
+    met = _between_components(members, signed, _agreeing, False).select(F.col("a").alias("doc_id"))
+    sets = _sets(numbered, met, words).withColumnRenamed("hashes", "value")
+    more = stored(_between_components(members, sets, _overlapping(percent), True), "more_links")
     joined = links.union(more)
     groups = names if more.isEmpty() else connected_components(joined)
 
