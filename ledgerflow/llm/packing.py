@@ -13,48 +13,76 @@ import math
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import join_checked, stored
+from ledgerflow.llm.text_hashes import slices, text_bytes
 
 SEQUENCE_TOKENS = 4096
 #: Tokens over which the mixture is held: 64 sequences.
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 END_OF_TEXT = 2
 #: Distinct words whose ids a task remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
-_cache: dict[str, dict[str, bytes]] = {}
 
 
-def _encoded(path: str, end_id: int):
-    """Texts to token ids, as unsigned little-endian 32-bit numbers, with `end_id` after each text.
+class WordEncoder:
+    """Token ids of texts, as unsigned little-endian 32-bit numbers.
 
-    The tokenizer never joins text across a blank, so the ids of a text are those of its parts, and most
-    parts have been met before.
+    The tokenizer splits at blanks and between a letter and a full stop or comma, and reads A-Z as a-z, so the
+    ids of a text are those of its parts, and most parts have been met before.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(path)
-        known = _cache.setdefault(path, {})
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*parts)
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = words.difference(self.known)
+        ends = {w: w[-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].lower().isalpha()}
+        stems = {w: (w[:-1] if w in ends else w) for w in new}
+        stems = {w: stem.lower() if stem.isascii() else stem for w, stem in stems.items()}
+        self._learn(list({*stems.values(), *ends.values()}.difference(self.known)))
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[ends[word]] if word in ends else self.known[stem]
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+
+    def _learn(self, stems: list[str]) -> None:
+        # Plain letters are one word to the tokenizer and need none of its preparation.
+        plain = [s for s in stems if s.isascii() and s.isalpha()]
+        for stem in plain:
+            self.known[stem] = np.array([t.id for t in self.tokenizer.model.tokenize(stem)], "<u4").tobytes()
+        others = [s for s in stems if not (s.isascii() and s.isalpha())]
+        for stem, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[stem] = np.array(code.ids, "<u4").tobytes()
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoded(path: str, end_id: int):
+    """Texts to token ids, with `end_id` after each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoders.get(path) or _encoders.setdefault(path, WordEncoder(path))
         end = end_id.to_bytes(4, "little")
         for batch in batches:
+            _, bounds = text_bytes(batch.column(2))
             ids = []
-            for text in batch.column(2):
-                parts = (text.as_py() or "").replace("\n", " ").split(" ")
-                new = list({p for p in parts if p not in known})
-                if new:
-                    if len(known) > CACHED_WORDS:
-                        known.clear()
-                        new = list(set(parts))
-                    for part, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                        known[part] = b"".join([i.to_bytes(4, "little") for i in code.ids])
-                ids.append(b"".join([known[p] for p in parts]) + end)
+            for first, last in slices(bounds):
+                texts = batch.column(2).slice(first, last - first).fill_null("").to_pylist()
+                ids += [code + end for code in encoder.encode(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "source", "tokens", "token_ids"],

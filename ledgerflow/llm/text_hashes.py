@@ -37,9 +37,11 @@ CASELESS_VALUES[65:91] = BYTE_VALUES[97:123]
 class ByteHasher:
     """Range hashes of byte buffers: equal ranges have equal hashes wherever they stand."""
 
+    #: Powers of the base and of its inverse, as far as any buffer of this process has needed them.
+    powers = inverse = np.ones(1, np.uint64)
+
     def __init__(self, values: np.ndarray = BYTE_VALUES):
         self.values = values
-        self.powers = self.inverse = np.ones(1, np.uint64)
 
     def load(self, data: np.ndarray) -> None:
         if len(data) >= len(self.powers):
@@ -47,9 +49,9 @@ class ByteHasher:
             back = np.uint64(pow(int(_ODD), -1, 1 << 64))
             ones = np.ones(n, np.uint64)
             ones[1:] = _ODD
-            self.powers = np.cumprod(ones)
+            ByteHasher.powers = np.cumprod(ones)
             ones[1:] = back
-            self.inverse = np.cumprod(ones)
+            ByteHasher.inverse = np.cumprod(ones)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.values[data] * self.powers[: len(data)], out=self.sums[1:])
 

@@ -4,8 +4,8 @@ Every place of a text where `width` bytes follow begins a window. Windows are so
 are long, most significant digit first, and those that stay together to the last digit are equal. The
 first digit deals the windows out over the cluster: it is the least hash of any short gram within the
 window, which neighbouring windows mostly share, so a whole run of them travels as one piece of text.
-The later digits are fingerprints of successive parts of the window; after each of them, windows that
-are alone or that only one document holds drop out.
+Most windows then prove to be alone by a fingerprint of the whole. The later digits are fingerprints of
+successive parts of the window; after each of them, windows that only one document holds drop out.
 """
 
 from __future__ import annotations
@@ -153,6 +153,21 @@ def _sorted_out(live: np.ndarray, keys: np.ndarray, docs: np.ndarray, group: np.
     return live[order][stays], np.repeat(np.arange(len(heads)), sizes)[stays], np.repeat(least, sizes)[stays]
 
 
+def _shared(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The windows that may have an equal one in another document, by the leading bits of a fingerprint.
+
+    The other bits give way to the window's number, so that plain numbers are sorted.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    packed = np.sort((keys >> bits << bits) | np.arange(len(keys), dtype=np.uint64))
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    packed >>= bits
+    heads = np.flatnonzero(np.append(True, packed[1:] != packed[:-1]))
+    held = docs[order]
+    shared = np.minimum.reduceat(held, heads) < np.maximum.reduceat(held, heads)
+    return np.sort(order[np.repeat(shared, np.diff(np.append(heads, len(order))))])
+
+
 def _repeated(width: int):
     """The windows of one group to the byte ranges that an earlier document holds too."""
     digits = [(0, width // 2), (width // 2, width)]
@@ -175,8 +190,8 @@ def _repeated(width: int):
             place, owner = shift[run_of] + within, docs[run_of]
             hasher = ByteHasher()
             hasher.load(np.concatenate(texts))
-            live, group = np.arange(len(place)), np.zeros(len(place), np.int64)
-            least = owner
+            live = _shared(hasher.ranges(place, place + width), owner)
+            group, least = np.zeros(len(live), np.int64), owner[live]
             for begin, end in digits:
                 if len(live):
                     keys = hasher.ranges(place[live] + begin, place[live] + end)
