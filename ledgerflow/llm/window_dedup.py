@@ -25,9 +25,9 @@ from ledgerflow.llm.text_hashes import SLICE_BYTES, ByteHasher, mixed, text_byte
 #: Bytes of a gram of the first digit. Longer ones are less often common to many texts.
 GRAM = 12
 #: Texts whose equal runs are merged before they are sent, in bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Windows that one group sorts, on average. The number of groups follows from the corpus.
-GROUP_WINDOWS = 2 << 20
+GROUP_WINDOWS = 1 << 20
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
