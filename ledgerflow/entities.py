@@ -163,8 +163,8 @@ CUSTOMER_DIM_COLUMNS = [c for c in CUSTOMERS.column_names if c != "updated_at"]
     "is_current",
 ]
 
-# Address pattern of a well-formed e-mail.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# Address pattern of a well-formed e-mail. `\z` is the very end; `$` would let a final newline pass.
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 # Columns of the order-level sales fact, in served order.
 FACT_COLUMNS: list[tuple[str, str]] = [

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 # Accepted layouts, after trimming surrounding white space.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
@@ -21,7 +23,7 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 
 
 def _guarded(text: Column, pattern: str, type_: str) -> Column:
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(pattern), trimmed.try_cast(type_))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 NULL_MARK = "<NULL>"
 FINGERPRINT_SEPARATOR = "||"
-TIMESTAMP_LAYOUT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_LAYOUT = "yyyy-MM-dd"
 
 
@@ -17,12 +16,20 @@ def as_text(df: DataFrame, column: str) -> Column:
     dtype = df.schema[column].dataType
     c = F.col(column)
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
-        return F.date_format(c, TIMESTAMP_LAYOUT)
+        # Formatting functions would take a time without zone through the session's zone.
+        text = c.cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
     if isinstance(dtype, DateType):
         return F.date_format(c, DATE_LAYOUT)
     return c.cast("string")
 
 
+def stamped_time(stamp: Column) -> Column:
+    """The time that fourteen digits `yyyyMMddHHmmss` name, whatever the session's zone; else null."""
+    iso = F.regexp_replace(stamp, r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$", "$1-$2-$3 $4:$5:$6")
+    return F.when(F.length(stamp) == 14, iso.try_cast("timestamp_ntz"))
+
+
 def fingerprint(df: DataFrame, columns: list[str]) -> Column:
     """Lower-case hex SHA-256 of the columns' text joined by `||`, nulls as `<NULL>`."""
     parts = [F.coalesce(as_text(df, c), F.lit(NULL_MARK)) for c in columns]

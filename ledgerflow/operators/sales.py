@@ -227,16 +227,13 @@ def fact_sales_for(
     shipments: DataFrame,
     run_ts: str,
 ) -> DataFrame:
-    """Fact rows of the affected orders only: every input is narrowed to them first."""
-    ids = affected.select("order_id")
-    return fact_sales(
-        orders.join(ids, "order_id", "left_semi"),
-        customer_dim,
-        products,
-        payments.join(ids, "order_id", "left_semi"),
-        shipments.join(ids, "order_id", "left_semi"),
-        run_ts,
-    )
+    """Fact rows of the affected orders only.
+
+    Payments and shipments are not narrowed first: they are reduced to one row per order before they
+    move, so an order with very many of them sends a few rows, and the join drops the others.
+    """
+    chosen = orders.join(affected.select("order_id"), "order_id", "left_semi")
+    return fact_sales(chosen, customer_dim, products, payments, shipments, run_ts)
 
 
 def staged_rank(df: DataFrame) -> list[Column]:

@@ -22,7 +22,7 @@ from ledgerflow.plans.control import watermark_sources
 from ledgerflow.plans.landed import AS_OF
 from ledgerflow.plans.serving import serve_fact_sales
 from ledgerflow.plans.silver import SILVER_TABLES, run_silver, sales_inputs
-from ledgerflow.sources.tables import TableStore, export_append
+from ledgerflow.sources.tables import TableStore, export_once
 from ledgerflow.streaming.files import bronze_stream, ingest_available
 
 
@@ -102,8 +102,7 @@ def refresh(
         rebuilt = fact_sales_for(changed, s["orders"], s["customers"], s["products"], s["payments"], s["shipments"], run_ts)
     rebuilt = store.write("fact_rebuilt", run, rebuilt)
     fact = store.write("fact_sales", run, upsert_all(previous_fact, rebuilt, ["order_id"]))
-    if not rebuilt.isEmpty():
-        export_append(rebuilt, ws.exports)
+    export_once(rebuilt, ws.exports, run)
 
     served = serve_fact_sales(spark, ws.exports, ws.serving, previous_run, run)
     if stop_before_marks:

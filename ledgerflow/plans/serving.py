@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.entities import FACT_COLUMN_NAMES, fact_schema_ddl
+from ledgerflow.functions.text import stamped_time
 from ledgerflow.operators.aggregates import row_counts
 from ledgerflow.operators.merge import upsert_all
 from ledgerflow.operators.sales import latest_staged, order_lookup
@@ -25,7 +26,7 @@ EXPORT_FILE = "export_file"
 def export_run_time(path: F.Column) -> F.Column:
     """The run time in an export path's `run=yyyyMMddHHmmss` folder."""
     stamp = F.regexp_extract(path, r"run=([0-9]{14})", 1)
-    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"))
+    return stamped_time(stamp)
 
 
 def exported(spark: SparkSession, folder: str) -> DataFrame:

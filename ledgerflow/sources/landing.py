@@ -2,24 +2,27 @@
 
 Dialect shared by the writer, the batch reader and the stream reader: a header line, `"`
 as quote and escape character, white space kept as landed and an empty field for null.
-Records are single lines, so large files split across tasks. A landed file is named `<table>_<yyyyMMddHHmmss>.csv` after the
-run that landed it; when Spark writes it, that name is a folder of part files.
+A quoted field may hold line breaks, so a file is read by one task; Spark lands large extracts as
+many part files. A landed file is named `<table>_<yyyyMMddHHmmss>.csv` after the run that landed it;
+when Spark writes it, that name is a folder of part files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerflow.functions.text import as_text
+from ledgerflow.functions.text import as_text, stamped_time
 
-STAMP_LAYOUT = "yyyyMMddHHmmss"
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -56,44 +59,43 @@ def landed_name(path: Column, root: str | None = None) -> Column:
     name = F.regexp_replace(path, r"/part-[^/]*$", "")
     if root is None:
         return name
-    marker = "/" + root.strip("/") + "/"
+    marker = "/" + re.sub(r"^[a-z][a-z0-9+.-]*:/+", "", root).strip("/") + "/"
     return F.when(F.instr(name, marker) > 0, F.substring_index(name, marker, -1)).otherwise(name)
 
 
 def landing_time(name: Column) -> Column:
     """The landing time stamped in a landed file's name, or null."""
     stamp = F.regexp_extract(name, r"_([0-9]{14})\.csv$", 1)
-    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit(STAMP_LAYOUT)).cast("timestamp_ntz"))
+    return stamped_time(stamp)
 
 
 def read_landing(spark: SparkSession, path: str | list[str], columns: list[str], root: str | None = None) -> DataFrame:
     """Read landed CSV with every column as text, binding columns by each file's header.
 
-    Files are read without a header so each keeps its own header line as a row; a row that
-    is a permutation of the declared column names is that file's header, and gives the
-    position of every column in that file. A file whose columns are reordered therefore
-    reads correctly. Adds `source_file`, the file's landed name.
+    A first pass finds the header of each file, and files with the same order of columns are then read
+    together, so a reordered file reads correctly. A file without a header of exactly the declared
+    columns raises ValueError: its rows could not be told apart from others. Adds `source_file`, the
+    file's landed name.
     """
-    n = len(columns)
-    raw_cols = [f"_c{i}" for i in range(n)]
-    options = {**CSV_OPTIONS, "header": "false"}
-    raw = (
-        spark.read.options(**options)
-        .schema(text_schema(raw_cols))
-        .csv(path)
-        .select(*raw_cols, F.col("_metadata.file_path").alias("_path"))
+    places = [f"_c{i}" for i in range(len(columns))]
+    raw = spark.read.options(**{**CSV_OPTIONS, "header": "false"}).schema(text_schema(places)).csv(path)
+    line = F.array(*places)
+    is_header = F.array_sort(line) == F.array(*[F.lit(c) for c in sorted(columns)])
+    headers = (
+        raw.select(F.col("_metadata.file_path").alias("path"), F.when(is_header, line).alias("header"))
+        .groupBy("path")
+        .agg(F.first("header", ignorenulls=True).alias("header"))
+        .collect()
     )
-    values = F.array(*[F.col(c) for c in raw_cols])
-    is_header = reduce(
-        lambda a, b: a & b,
-        [F.array_contains(values, F.lit(c)) for c in columns],
-    ) & (F.size(F.array_distinct(values)) == F.lit(n))
-    headers = raw.where(is_header).select(
-        "_path", *[(F.array_position(values, F.lit(c)) - 1).cast("int").alias(f"_pos_{c}") for c in columns]
-    )
-    data = raw.where(~is_header | is_header.isNull()).join(headers, "_path", "inner")
-    picked = [
-        F.element_at(values, F.col(f"_pos_{c}") + 1).alias(c)
-        for c in columns
+    files: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for file in headers:
+        if file.header is None:
+            raise ValueError(f"{file.path} has no header with the columns {', '.join(columns)}")
+        files[tuple(file.header)].append(file.path)
+    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
+    parts = [
+        reader.schema(text_schema(list(order))).csv(path if len(files) == 1 else paths)
+        for order, paths in (files or {tuple(columns): []}).items()
     ]
-    return data.select(*picked, landed_name(F.col("_path"), root).alias("source_file"))
+    named = [p.select(*columns, landed_name(F.col("_metadata.file_path"), root).alias("source_file")) for p in parts]
+    return reduce(DataFrame.unionByName, named)

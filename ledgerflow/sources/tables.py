@@ -60,6 +60,13 @@ def export_append(df: DataFrame, location: str) -> None:
     df.write.mode("append").parquet(location)
 
 
+def export_once(df: DataFrame, location: str, run: str) -> None:
+    """Export a run's rows to its own folder of the exchange; a retry finds them and adds nothing."""
+    folder = f"{location}/export={run}"
+    if try_read_table(df.sparkSession, folder) is None and not df.isEmpty():
+        df.write.mode("overwrite").parquet(folder)
+
+
 def ensure_table(spark: SparkSession, location: str, like: DataFrame) -> DataFrame:
     """The table at `location`, created empty with `like`'s schema if absent."""
     existing = try_read_table(spark, location)
@@ -80,9 +87,8 @@ class TableStore:
         return f"{self.root}/{name}/run={run}"
 
     def read(self, name: str, run: str | None) -> DataFrame | None:
-        if run is None:
-            return None
-        return try_read_table(self.spark, self.location(name, run))
+        """The table of a run. Only None means that there was no run; a named one must exist."""
+        return None if run is None else read_table(self.spark, self.location(name, run))
 
     def write(self, name: str, run: str, df: DataFrame) -> DataFrame:
         return replace_table(df, self.location(name, run))

@@ -16,9 +16,9 @@ from ledgerflow.entities import Entity
 from ledgerflow.operators.casting import cast_to_schema, with_lineage
 from ledgerflow.sources.landing import CSV_OPTIONS, landed_name, landing_time, text_schema
 
-# Files older than this, relative to the newest seen, would be skipped; backfills land
-# files of a whole year at once, so the window is wide.
-MAX_FILE_AGE = "3650d"
+# Files older than this, relative to the newest seen, would be skipped. Restored files can carry
+# any modification time since 1970, so the window is wider than that.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_landing(spark: SparkSession, path: str, columns: list[str], root: str | None = None) -> DataFrame:

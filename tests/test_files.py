@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerflow.entities import ORDERS, fact_schema_ddl
 from ledgerflow.plans.bronze import bronze_incremental
-from ledgerflow.sources.landing import read_landing, write_landing
+from ledgerflow.sources.landing import landed_name, landing_time, read_landing, write_landing
+from ledgerflow.sources.tables import TableStore, export_once
 from ledgerflow.streaming.files import load_staged
 
 COLUMNS = ORDERS.column_names
@@ -45,6 +47,45 @@ def test_read_binds_columns_by_each_files_header(spark):
     assert got == [("O1", "P1", "S", "a/orders_20240101010000.csv"), ("O2", "P2", "S", "a/orders_20240102010000.csv")]
 
 
+def test_a_file_is_read_whole_or_not_at_all(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    row = ["O1", "1", "P1", "2", "t1", "t2", "S"]
+    _write(f"{root}/a/orders_20240101010000.csv", COLUMNS, [row, COLUMNS, row])
+    assert read_landing(spark, f"{root}/a", COLUMNS).count() == 3
+    _write(f"{root}/a/orders_20240102010000.csv", [c.upper() for c in COLUMNS], [row])
+    with pytest.raises(ValueError, match="orders_20240102010000"):
+        read_landing(spark, f"{root}/a", COLUMNS)
+
+
+def test_line_breaks_survive_landing(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    df = spark.createDataFrame([("a\nb", 'say "x"\n')], "one string, two string")
+    back = read_landing(spark, write_landing(df, root, "notes", "2024-01-01 00:00:00"), ["one", "two"])
+    assert [tuple(r)[:2] for r in back.collect()] == [("a\nb", 'say "x"\n')]
+
+
+def test_landed_names_under_a_storage_address(spark):
+    path = F.lit("hdfs://store:8020/zone/landing/orders/orders_20240310023000.csv/part-0.csv")
+    name, time = spark.range(1).select(landed_name(path, "hdfs://store:8020/zone"), landing_time(landed_name(path)).cast("string")).first()
+    assert (name, time) == ("landing/orders/orders_20240310023000.csv", "2024-03-10 02:30:00")
+
+
+def test_a_retried_export_adds_nothing(spark):
+    root = tempfile.mkdtemp(prefix="exports-")
+    rows = spark.range(5)
+    export_once(rows, root, "r1")
+    export_once(rows, root, "r1")
+    export_once(rows, root, "r2")
+    assert spark.read.parquet(f"{root}/*").count() == 10
+
+
+def test_a_named_run_must_exist(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tables-"))
+    assert store.read("orders", None) is None
+    with pytest.raises(AnalysisException):
+        store.read("orders", "mistyped")
+
+
 def test_stream_appends_each_file_once_and_rejects_a_bad_header(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     land = f"{root}/landing/orders/incremental"
