@@ -50,7 +50,7 @@ class ItemIndex:
         self.ids, self.words = ids, [hashes[a:b] for a, b in zip(before[:-1], before[1:], strict=True)]
         runs = [_seeds(w) for w in self.words]
         self._index(np.concatenate(runs), np.repeat(np.arange(len(ids)), [len(r) for r in runs]),
-                    np.concatenate([np.arange(len(r)) for r in runs]))
+                    np.concatenate([np.arange(len(r)) for r in runs]))
 
     def _index(self, seeds: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
         order = np.argsort(seeds, kind="stable")

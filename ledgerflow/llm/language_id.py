@@ -137,7 +137,7 @@ def identify_languages(texts: DataFrame, model: TrigramModel, min_probability: f
             F.struct("suffix", "host").alias("host"), F.array_position("scores", F.array_max("scores")).alias("likeliest"),
         ),
         "text_evidence",
-    )
+    )
     seen = rows.where("letters > 0")
     counts = F.array(*[F.count_if(F.col("likeliest") == i + 1).cast("double") for i in range(len(names))])
     even = F.array(*[F.lit(1.0 / len(names))] * len(names))

@@ -76,7 +76,7 @@ GENERAL = (
 #: What every text with a detection has in lower case, besides `cc` and `by` as neighbours.
 KEYWORDS = ("licen", "gpl", "gfdl", "mpl", "epl", "eupl", "cddl", "odbl", "wtfpl", "apache", "cc0", "cc zero") + (
     "creative", "reserved", "proprietary", "domain", "granted", "redistribution",
-)
+)
 
 
 @dataclass(frozen=True)

@@ -147,7 +147,7 @@ def test_ledger_scans_only_new_contents(docs, spark):
 
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/1?x", "https://example.org/en/1", "https://example.org/en/2",
-            "ftp://shop.com/fr/#a", "http://shop.com/de/", "http://shop.com", "http://com/de/x", "x://org?/", "http://notorg/"]
+            "ftp://shop.com/fr/#a", "http://shop.com/de/", "http://shop.com", "http://com/de/x", "x://org?/", "http://notorg/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, URL_RULES).collect()}
     for i, url in enumerate(urls):
@@ -237,7 +237,7 @@ def test_empty_tables(no_docs, spark):
         drop_shared_lines(no_docs), drop_repeated_windows(no_docs), near_duplicates(no_docs), scan_licenses(no_docs),
         apply_quality_rules(no_docs), scan_secrets(no_docs), judge_urls(pages, URL_RULES), drop_near_duplicates(no_docs),
         pack_documents(no_docs, tokenizer_path()), contaminated_documents(no_docs, items), drop_unidentified(no_docs),
-    ]
+    ]
     assert all(r.isEmpty() for r in results)
 
 
