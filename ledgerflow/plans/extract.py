@@ -6,6 +6,8 @@ any instant (`source_as_of`) and the rows changed in a mark window.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,23 +48,19 @@ def extract_incremental_window(spark: SparkSession, folder: str, upper: str = UP
     return ex.extract_incremental(capture, ORDERS.version, marks.get("orders"), upper)
 
 
+def captured_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """All captured changes of a source table, in its own columns."""
+    entity = ENTITIES[name]
+    return typed_capture(spark, folder, entity).select(*entity.column_names)
+
+
 def extract_active_sources(spark: SparkSession, folder: str, upper: str = UPPER) -> DataFrame:
     """Each active source's window extracted, landed as CSV, with its next mark stored."""
     root = fresh_workspace(spark, "extract")
-
-    def source(name: str) -> DataFrame:
-        entity = ENTITIES[name]
-        return typed_capture(spark, folder, entity).select(*entity.column_names)
-
-    return ex.extract_active_sources(
-        spark,
-        extraction_control(spark, folder),
-        source,
-        upper,
-        f"{root}/landing",
-        f"{root}/state",
-        upper,
-    )
+    source = partial(captured_source, spark, folder)
+    control = extraction_control(spark, folder)
+    report = ex.extract_active_sources(spark, control, source, upper, f"{root}/landing", f"{root}/state", upper)
+    return report.drop("previous_watermark")
 
 
 def land_extract_csv(spark: SparkSession, folder: str) -> DataFrame:

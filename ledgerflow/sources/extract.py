@@ -11,13 +11,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.dedup import latest_per_key
-from ledgerflow.sources.landing import write_landing
+from ledgerflow.sources.landing import CSV_OPTIONS, text_schema, write_landing
+from ledgerflow.sources.tables import is_absent
 
-MARK_SCHEMA = "watermark timestamp_ntz"
+# Marks are stored as text: as times, JSON would keep only their milliseconds.
+MARK_SCHEMA = "watermark string, run string"
 
 
 def read_jdbc(
@@ -77,28 +80,38 @@ def mark_location(state_root: str, table: str) -> str:
     return f"{state_root.rstrip('/')}/{table}.json"
 
 
-def read_mark(spark: SparkSession, state_root: str, table: str) -> object | None:
-    """The stored mark of a table, or None if it has never been extracted."""
-    stored = try_read_table_json(spark, mark_location(state_root, table))
-    if stored is None:
-        return None
-    rows = stored.agg(F.max("watermark").alias("m")).collect()
-    return rows[0]["m"] if rows else None
+def read_mark(spark: SparkSession, state_root: str, table: str, run: str | None = None) -> tuple[object | None, bool]:
+    """The stored mark of a table, None if it was never extracted, and whether `run` stored one."""
+    try:
+        stored = spark.read.schema(MARK_SCHEMA).json(mark_location(state_root, table))
+    except AnalysisException as problem:
+        if not is_absent(problem):
+            raise
+        return None, False
+    mark, copied = stored.agg(F.max(F.col("watermark").cast("timestamp_ntz")), F.count_if(F.col("run") == F.lit(run)) > 0).first()
+    return mark, copied
 
 
-def try_read_table_json(spark: SparkSession, location: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(MARK_SCHEMA).json(location)
-    except Exception:
-        return None
+def write_mark(spark: SparkSession, state_root: str, table: str, mark: object | None, run: str) -> None:
+    """Add a run's mark as JSON. Earlier marks stay, so a failure while writing loses none; the greatest counts."""
+    row = spark.createDataFrame([(None if mark is None else str(mark), run)], MARK_SCHEMA)
+    row.coalesce(1).write.mode("append").json(mark_location(state_root, table))
 
 
-def write_mark(spark: SparkSession, state_root: str, table: str, mark: object | None) -> None:
-    """Store a mark as JSON with a `watermark` field, replacing the previous one."""
-    df = spark.createDataFrame([(None if mark is None else str(mark),)], "watermark string").select(
-        F.col("watermark").cast("timestamp_ntz").alias("watermark")
-    )
-    df.coalesce(1).write.mode("overwrite").json(mark_location(state_root, table))
+def landed_extent(spark: SparkSession, path: str, columns: list[str], ts_col: str) -> tuple[int, object | None]:
+    """How many rows a landed extract holds, and its greatest change time."""
+    rows = spark.read.options(**CSV_OPTIONS).schema(text_schema(columns)).csv(path)
+    count, mark = rows.agg(F.count(F.lit(1)), F.max(F.col(ts_col).try_cast("timestamp_ntz"))).first()
+    return count, mark
+
+
+class ExtractionFailed(RuntimeError):
+    """Some sources could not be copied. `report` has the whole run, with no rows for those."""
+
+    def __init__(self, failures: dict[str, Exception], report: DataFrame):
+        super().__init__("; ".join(f"{name}: {problem}" for name, problem in failures.items()))
+        self.failures = failures
+        self.report = report
 
 
 def extract_active_sources(
@@ -113,21 +126,40 @@ def extract_active_sources(
     """Extract each active source's new rows, land them as CSV and advance its mark.
 
     `control` is the extraction metadata (`source_table`, `watermark_column`,
-    `last_watermark`, `target_path`, `is_active`); `sources(name)` gives a source table.
-    Returns one row per active source: `source_table`, `target_path`, `rows_extracted` and
-    `new_watermark` (unchanged when nothing was extracted).
+    `last_watermark`, `target_path`, `is_active`); `sources(name)` gives a source table. A source
+    resumes from its stored mark, or from `last_watermark` before its first copy. Count and mark are
+    taken from the landed rows, so what a live source gains during the copy waits for the next run.
+
+    Returns one row per active source: `source_table`, `target_path`, `previous_watermark`,
+    `rows_extracted` and `new_watermark` (unchanged when nothing was extracted). A source that fails
+    keeps its mark and does not hold up the others; ExtractionFailed is raised after them. A retry with
+    the same `run_ts` copies only the sources that failed, and leaves the landed files of the others.
     """
-    results = []
+    results, failures = [], {}
     for row in control.where(F.col("is_active")).collect():
-        name, column, last, target = row["source_table"], row["watermark_column"], row["last_watermark"], row["target_path"]
-        rows = extract_incremental(sources(name), column, last, upper)
-        write_landing(rows, f"{landing_root.rstrip('/')}/{target}", name, run_ts)
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(column).alias("m")).collect()[0]
-        new_mark = stats["m"] if stats["n"] > 0 else last
-        write_mark(spark, state_root, name, new_mark)
-        results.append((name, target, int(stats["n"]), None if new_mark is None else str(new_mark)))
-    out = spark.createDataFrame(
-        results, "source_table string, target_path string, rows_extracted bigint, new_watermark string"
+        name, column, target = row["source_table"], row["watermark_column"], row["target_path"]
+        stored, copied = read_mark(spark, state_root, name, str(run_ts))
+        last = row["last_watermark"] if stored is None else stored
+        count, new_mark = 0, last
+        if not copied:
+            try:
+                rows = extract_incremental(sources(name), column, last, upper)
+                path = write_landing(rows, f"{landing_root.rstrip('/')}/{target}", name, run_ts)
+                count, greatest = landed_extent(spark, path, rows.columns, column)
+                new_mark = greatest if count else last
+                write_mark(spark, state_root, name, new_mark, str(run_ts))
+            except Exception as problem:
+                failures[name] = problem
+                count, new_mark = 0, last
+        results.append((name, target, *[None if m is None else str(m) for m in (last, new_mark)], count))
+    out = spark.createDataFrame(results, "source_table string, target_path string, last string, new string, rows_extracted bigint")
+    report = out.select(
+        "source_table",
+        "target_path",
+        F.col("last").cast("timestamp_ntz").alias("previous_watermark"),
+        "rows_extracted",
+        F.col("new").cast("timestamp_ntz").alias("new_watermark"),
     )
-    return out.select("source_table", "target_path", "rows_extracted", F.col("new_watermark").cast("timestamp_ntz"))
-
+    if failures:
+        raise ExtractionFailed(failures, report)
+    return report

@@ -41,11 +41,18 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def is_absent(problem: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there, not for another reason."""
+    return problem.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def try_read_table(spark: SparkSession, location: str) -> DataFrame | None:
     """Scan a stored table, or None when it does not exist yet."""
     try:
         return spark.read.parquet(location)
-    except AnalysisException:
+    except AnalysisException as problem:
+        if not is_absent(problem):
+            raise
         return None
 
 
