@@ -16,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import join_checked, nested, stored, unnested
+from ledgerflow.llm.tables import bind, join_checked, nested, stored, unnested
 from ledgerflow.llm.text_hashes import SLICE_BYTES, ByteHasher, mixed, text_bytes
 
 #: Bytes of a gram of the first digit. Longer ones are less often common to many texts.
@@ -223,19 +223,18 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.int64()))], ["doc_id", "spans"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, sizes = [], []
-        data, bounds = text_bytes(batch.column(0).field("text"))
-        for i, spans in enumerate(batch.column(1)):
-            text = data[bounds[i] : bounds[i + 1]]
-            sizes.append(len(text))
-            edges = np.concatenate(([0], spans.values.to_numpy(), [len(text)])) if spans.is_valid else [0, len(text)]
-            kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), batch.column(1), pa.array(kept, pa.binary())],
-            ["doc", "n_bytes", "spans", "kept_bytes"],
-        )
+def _outside(text: Column, spans: Column) -> Column:
+    """The bytes of a text that lie in none of its spans. Written as hex digits, any number of pieces joins at once."""
+
+    def piece(data: Column, i: Column) -> Column:
+        start = F.coalesce(F.get(spans, 2 * i - 1), F.lit(0))
+        stop = F.coalesce(F.get(spans, 2 * i), F.octet_length(data))
+        return F.hex(F.substring(data, (start + 1).cast("int"), (stop - start).cast("int")))
+
+    whole = text.cast("binary")
+    gaps = F.sequence(F.lit(0), (F.size(spans) / 2).cast("int"))
+    rest = bind(whole, lambda data: F.unhex(F.array_join(F.transform(gaps, lambda i: piece(data, i)), "")))
+    return F.when(spans.isNull(), whole).otherwise(rest)
 
 
 def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -266,10 +265,11 @@ def drop_repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
     """
     found = repeated_spans(docs, width).withColumnRenamed("doc_id", "repeats_in")
     rows = docs.select(nested(docs).alias("doc"))
-    joined = join_checked(
-        rows, found, F.col("doc.doc_id") == F.col("repeats_in"), "left", 48 + 8 * F.size("spans")
-    ).select("doc", "spans")
-    kind = joined.schema["doc"].dataType.simpleString()
-    cut = joined.mapInArrow(_cut, f"doc {kind}, n_bytes long, spans array<long>, kept_bytes binary")
-    own = ("n_bytes", "spans", "kept_bytes")
-    return cut.select(*unnested(docs, leave_out=own), *own)
+    joined = join_checked(rows, found, F.col("doc.doc_id") == F.col("repeats_in"), "left", 48 + 8 * F.size("spans"))
+    text = F.coalesce("doc.text", F.lit(""))
+    return joined.select(
+        *unnested(docs, leave_out=("n_bytes", "spans", "kept_bytes")),
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        "spans",
+        _outside(text, F.col("spans")).alias("kept_bytes"),
+    )
