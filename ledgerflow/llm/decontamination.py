@@ -1,8 +1,8 @@
 """Finds documents that hold test items, also when these were edited or paraphrased.
 
-The words of every item are indexed by short runs, of which only the rarest in the corpus serve as seeds.
-Where a document has a seed, the passage around it is aligned with the item word by word, and the best
-local alignment decides.
+Three words of an item that a document has in the same order and nearly as close together are a seed. Seeds
+of one item that stand near each other make a passage, which is aligned with the item word by word, and the
+best local alignment decides.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.tables import join_checked, nested, stored, unnested
 from ledgerflow.llm.text_hashes import CASELESS_VALUES, PUNCTUATION, ByteHasher, mixed, slices, text_bytes, word_bounds
 
-#: Words of a seed, and the number of neighbouring runs of which the rarest becomes one. Any six words
-#: that an edit leaves together hold a seed.
-SEED_WORDS, SEED_SPREAD = 3, 4
+#: The places of a seed's words. As one place may be left out on either side, words that were changed, added or
+#: taken away hide no seed from its neighbours: all of an item must be broken up to hide it.
+SEED_SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 3))
+SEED_WORDS = 3
 #: Scores of the alignment: an equal word counts 1.
 MISMATCH = GAP = 0.5
 #: Items that one pass over the documents looks for.
 ITEMS_AT_ONCE = 20_000
+#: Seeds that are put together to passages at once; those of one document always are.
+SEEDS_AT_ONCE = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,12 +36,13 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray, hasher: ByteHasher) -> tu
     return hasher.ranges(starts, ends), before
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    """The hash of each run of `SEED_WORDS` words."""
-    runs = words[: max(0, len(words) - SEED_WORDS + 1)]
-    for i in range(1, SEED_WORDS):
-        runs = mixed(runs * _STEP + words[i : i + len(runs)])
-    return runs
+def _seeds(words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """The hash of the words at the places of `shape`, from every word on."""
+    n = max(0, len(words) - shape[-1])
+    seeds = words[:n]
+    for i in shape[1:]:
+        seeds = mixed(seeds * _STEP + words[i : i + n])
+    return seeds
 
 
 class ItemIndex:
@@ -48,33 +52,29 @@ class ItemIndex:
         data, bounds = text_bytes(pa.array(texts, pa.string()))
         hashes, before = _word_hashes(data, bounds, ByteHasher(CASELESS_VALUES))
         self.ids, self.words = ids, [hashes[a:b] for a, b in zip(before[:-1], before[1:], strict=True)]
-        runs = [_seeds(w) for w in self.words]
-        self._index(np.concatenate(runs), np.repeat(np.arange(len(ids)), [len(r) for r in runs]),
-                    np.concatenate([np.arange(len(r)) for r in runs]))
-
-    def _index(self, seeds: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
+        self.known = [np.unique(w) for w in self.words]
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        runs = [(i, _seeds(w, shape)) for i, w in enumerate(self.words) for shape in SEED_SHAPES]
+        seeds = np.concatenate([r for _, r in runs])
         order = np.argsort(seeds, kind="stable")
-        self.seeds, self.item, self.place = seeds[order], item[order], place[order]
+        self.seeds = seeds[order]
+        self.item = np.repeat([i for i, _ in runs], [len(r) for _, r in runs])[order]
+        self.place = np.concatenate([np.arange(len(r)) for _, r in runs])[order]
         self.coarse = np.zeros(1 << 20, bool)
         self.coarse[self.seeds & np.uint64(0xFFFFF)] = True
 
-    def found(self, runs: np.ndarray) -> np.ndarray:
-        """Where in `runs` a seed stands."""
+    def found(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where in `runs` a seed stands, and the first and last of its entries."""
         likely = np.flatnonzero(self.coarse[runs & np.uint64(0xFFFFF)])
-        at = np.minimum(np.searchsorted(self.seeds, runs[likely]), len(self.seeds) - 1)
-        return likely[self.seeds[at] == runs[likely]] if len(self.seeds) else likely[:0]
-
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Of every `SEED_SPREAD` neighbouring seeds of an item keep the one the corpus has least often."""
-        often = np.array([counts.get(int(s), 0) for s in self.seeds.view(np.int64)])
-        order = np.lexsort((self.place, self.item))
-        chosen = np.zeros(len(order), bool)
-        for rows in np.split(order, np.flatnonzero(np.diff(self.item[order])) + 1):
-            for i in range(max(1, len(rows) - SEED_SPREAD + 1)):
-                near = rows[i : i + SEED_SPREAD]
-                if len(near):
-                    chosen[near[np.lexsort((self.seeds[near], often[near]))[0]]] = True
-        self._index(self.seeds[chosen], self.item[chosen], self.place[chosen])
+        low, high = (np.searchsorted(self.seeds, runs[likely], side) for side in ("left", "right"))
+        return likely[low < high], low[low < high], high[low < high]
+
+    def may_hold(self, item: int, passage: np.ndarray, least: float) -> bool:
+        """Whether an alignment can reach `least`: each word that the item lacks costs as much as a gap at least."""
+        known = self.known[item]
+        at = np.minimum(np.searchsorted(known, passage), len(known) - 1)
+        gains = np.cumsum(np.append(0.0, np.where(known[at] == passage, 1.0, -min(GAP, MISMATCH))))
+        return bool((gains - np.minimum.accumulate(gains)).max() >= least)
 
 
 def local_alignment(left: np.ndarray, right: np.ndarray) -> tuple[float, int, int]:
@@ -99,50 +99,61 @@ def local_alignment(left: np.ndarray, right: np.ndarray) -> tuple[float, int, in
     return score, end - best(left[::-1], right[:end][::-1])[1], end
 
 
-def _scanned(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, word hashes, word bounds and places of seeds, for slices of the documents."""
-    hasher = ByteHasher(CASELESS_VALUES)
-    for batch in batches:
-        ids = batch.column(0).to_pylist()
-        data, bounds = text_bytes(batch.column(1))
-        for first, last in slices(bounds):
-            words, before = _word_hashes(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first], hasher)
-            runs = _seeds(words)
-            places = index.found(runs)
-            inside = places + SEED_WORDS <= before[np.searchsorted(before, places, "right")] if len(places) else []
-            yield ids[first:last], words, before, places[inside]
-
-
-def _seed_counts(index: ItemIndex):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, _, places in _scanned(batches, index):
-            seeds, counts = np.unique(_seeds(words)[places].view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(counts.astype(np.int64))], ["seed", "n"])
-
-    return run
+def _seeds_found(index: ItemIndex, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Document, item and supposed first word of the item for every seed, some documents at a time."""
+    found = []
+    for shape in SEED_SHAPES:
+        places, low, high = index.found(_seeds(words, shape))
+        doc = np.searchsorted(before, places, "right") - 1
+        inside = places + shape[-1] < before[np.minimum(doc + 1, len(before) - 1)]
+        found.append([x[inside] for x in (doc, places, low, high)])
+    doc, places, low, high = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(doc, kind="stable")
+    doc, places, low, high = (x[order] for x in (doc, places, low, high))
+    firsts = np.flatnonzero(np.diff(doc, prepend=-1))
+    turn = (np.cumsum(high - low) - (high - low))[firsts] // SEEDS_AT_ONCE
+    edges = np.append(firsts[np.flatnonzero(np.diff(turn, prepend=-1))], len(doc))
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        n = high[a:b] - low[a:b]
+        entry = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        yield np.repeat(doc[a:b], n), index.item[entry], np.repeat(places[a:b], n) - index.place[entry]
+
+
+def _passages(index: ItemIndex, words: np.ndarray, before: np.ndarray, min_score: float) -> Iterator[tuple[int, int, int, int]]:
+    """Document, item, first word and end of each passage that may hold the item.
+
+    A passage reaches as far as an alignment through one of its seeds can and still have `min_score`. Where
+    those of several seeds overlap, they are one.
+    """
+    for doc, item, start in _seeds_found(index, words, before):
+        order = np.lexsort((start, item, doc))
+        doc, item, start = doc[order], item[order], start[order]
+        slack = np.ceil(index.sizes[item] * (1 - min_score) / GAP).astype(np.int64) + 1
+        begin, end = start - slack, start + index.sizes[item] + slack
+        new = np.ones(len(doc), bool)
+        new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > end[:-1])
+        heads = np.flatnonzero(new)
+        lasts = np.append(heads[1:], len(doc)) - 1
+        begin, end = np.maximum(begin[heads], before[doc[heads]]), np.minimum(end[lasts], before[doc[heads] + 1])
+        yield from zip(doc[heads].tolist(), item[heads].tolist(), begin.tolist(), end.tolist(), strict=True)
 
 
 def _aligned(index: ItemIndex, min_score: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, words, before, places in _scanned(batches, index):
-            rows = []
-            runs = _seeds(words)[places]
-            low, high = np.searchsorted(index.seeds, runs, "left"), np.searchsorted(index.seeds, runs, "right")
-            doc = np.searchsorted(before, places, "right") - 1
-            reached: dict[tuple[int, int], int] = {}
-            for place, a, b, d in zip(places.tolist(), low.tolist(), high.tolist(), doc.tolist(), strict=True):
-                for item, at in zip(index.item[a:b].tolist(), index.place[a:b].tolist(), strict=True):
-                    if place < reached.get((d, item), 0):
-                        continue  # the passage just aligned holds this seed too
-                    target = index.words[item]
-                    slack = len(target) // 2 + SEED_WORDS
-                    begin = max(int(before[d]), place - at - slack)
-                    end = min(int(before[d + 1]), place - at + len(target) + slack)
-                    score, first, last = local_alignment(target, words[begin:end])
-                    reached[d, item] = begin + last if score >= min_score * len(target) else place + 1
+        hasher = ByteHasher(CASELESS_VALUES)
+        for batch in batches:
+            ids, rows = batch.column(0).to_pylist(), []
+            data, bounds = text_bytes(batch.column(1))
+            for low, high in slices(bounds):
+                words, before = _word_hashes(data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low], hasher)
+                for doc, item, begin, end in _passages(index, words, before, min_score):
+                    target, passage = index.words[item], words[begin:end]
+                    if not index.may_hold(item, passage, min_score * len(target)):
+                        continue
+                    score, first, last = local_alignment(target, passage)
                     if score >= min_score * len(target):
-                        start = begin - int(before[d])
-                        rows.append((ids[d], index.ids[item], score / len(target), start + first, start + last))
+                        start = begin - int(before[doc])
+                        rows.append((ids[low + doc], index.ids[item], score / len(target), start + first, start + last))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -160,8 +171,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_score: flo
     the item's length: 1 for a whole copy, less for each changed, added or missing word. The passage is
     given in words of the document, which are runs of letters and digits without regard to case.
 
-    Items are looked for in blocks of `ITEMS_AT_ONCE`, each in two passes over all documents: one counts
-    the seeds, one aligns. Items of fewer than `SEED_WORDS` words, null texts and null ids match nothing.
+    A copy is found if three of the item's words are left in it in order and within four places. Items are looked
+    for in blocks of `ITEMS_AT_ONCE`, each in one pass over all documents. Items of fewer than `SEED_WORDS`
+    words, null texts and null ids match nothing.
     Repeated rows give one row, and an empty table on either side gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text > ''")
@@ -175,8 +187,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_score: flo
         if not chosen:
             continue
         index = ItemIndex([r.item_id for r in chosen], [r.text for r in chosen])
-        counts = texts.mapInArrow(_seed_counts(index), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        index.keep_rare({r.seed: r.n for r in counts.collect()})
         found = found.union(texts.mapInArrow(_aligned(index, min_score), schema))
     best = F.max_by(F.struct("score", "first_word", "end_word"), F.struct("score", -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

@@ -213,6 +213,19 @@ def test_benchmark_leaks(docs, texts, spark):
     assert drop_contaminated(more, items).count() == more.count() - 2
 
 
+@pytest.mark.parametrize("every", [3, 4, 5, 6])
+def test_evenly_edited_benchmark_copies_are_found(spark, every):
+    """One word in every few is changed, added or missing, and no run of six words is left."""
+    item = [f"q{i}" for i in range(30)]
+    changed = [w if i % every else f"other{i}" for i, w in enumerate(item)]
+    longer = [x for i, w in enumerate(item) for x in ([w] if i % every else ["more", w])]
+    shorter = [w for i, w in enumerate(item) if i % every]
+    rows = [(i, " ".join(["before"] * 50 + words + ["after"] * 50)) for i, words in enumerate((changed, longer, shorter, item[:9]))]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert {r.doc_id for r in found.collect()} == {0, 1, 2}
+
+
 def test_languages_are_told_on_held_out_documents(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(path).withColumn("held_out", F.col("doc_id") % 2 == 0)
