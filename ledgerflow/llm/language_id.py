@@ -19,7 +19,7 @@ from ledgerflow.llm.tables import join_checked, nested, stored, unnested
 from ledgerflow.llm.text_hashes import slices, text_bytes
 from ledgerflow.llm.url_filter import url_parts
 
-#: Labelled documents that the trigram model learns from, for each language, and languages it can tell apart.
+#: Different labelled texts that the trigram model learns from, for each language, and languages it can tell apart.
 SAMPLE_DOCS, MAX_LANGUAGES = 500, 200
 #: Trigrams fall into this many classes.
 CLASSES = 1 << 16
@@ -73,20 +73,24 @@ class TrigramModel:
 
 
 def train_trigram_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> TrigramModel:
-    """Learn from `language, text` rows: at most `sample_docs` of each of the `MAX_LANGUAGES` commonest."""
+    """Learn from `language, text` rows: `sample_docs` texts, or all, of each of the `MAX_LANGUAGES` commonest.
+
+    Copies of a text count once, so that a text with many copies does not stand for its language.
+    """
     rows = labelled.where("language is not null and text > ''").select("language", F.xxhash64("text").alias("turn"))
     common = rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES)
     drawn = Window.partitionBy("language").orderBy("turn")
     chosen = stored(
-        rows.join(common, "language", "left_semi")
+        rows.distinct()
+        .join(common, "language", "left_semi")
         .withColumn("place", F.row_number().over(drawn))
         .where(F.col("place") <= sample_docs)
-        .select("language", "turn")
-        .distinct(),
+        .select("language", "turn"),
         "language_sample",
     )
     texts = labelled.withColumn("turn", F.xxhash64("text"))
-    sample = join_checked(texts, chosen, ["language", "turn"], "left_semi").select("language", "text")
+    copies = join_checked(texts, chosen, ["language", "turn"], "left_semi")
+    sample = copies.groupBy("language", "turn").agg(F.first("text").alias("text")).select("language", "text")
     counted = sample.mapInArrow(_class_counts, "language string, trigram long, n long").groupBy("language", "trigram").agg(F.sum("n").alias("n"))
     counts: dict[str, np.ndarray] = {}
     for row in counted.toLocalIterator():

@@ -237,6 +237,13 @@ def test_languages_are_told_on_held_out_documents(spark):
     assert right > 0.97
 
 
+def test_copies_of_a_text_count_once_in_the_language_sample(spark):
+    texts = [(language, f"{language} text number {i}") for language in ("aa", "bb") for i in range(12)]
+    once = spark.createDataFrame(texts, "language string, text string")
+    often = spark.createDataFrame([row for i, row in enumerate(texts) for _ in range(1 + 9 * (i % 2))], once.schema)
+    assert np.array_equal(train_trigram_model(often, 8).weights, train_trigram_model(once, 8).weights)
+
+
 def test_documents_without_letters_are_not_identified(docs, texts):
     kept = {r.doc_id for r in drop_unidentified(docs).collect()}
     assert kept == {i for i, t in texts.items() if re.search(r"[^\W\d_]", t or "")}
