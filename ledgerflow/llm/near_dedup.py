@@ -201,12 +201,49 @@ def _between_components(members: DataFrame, values: DataFrame, compare, whole_se
     all_docs = placed.select("*", every_row).withColumn("column", F.pmod(turn, "columns")).withColumn("outside", F.lit(False))
     every_column = F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column")
     outside = placed.where("outside").withColumn("row", F.pmod(turn, "rows")).select("*", every_column)
-    kept = ("doc_id", "component", "outside", "value")
-    dealt = all_docs.select(F.xxhash64("main", F.col("row").cast("long"), F.col("column").cast("long")).alias("block"), *kept).union(
-        outside.select(F.xxhash64("main", F.col("row").cast("long"), F.col("column").cast("long")).alias("block"), *kept)
-    )
+    # Groups of a single block are small, so several go to a task together; a block of a larger one goes alone.
     tasks = max(1, members.count() // BLOCK_DOCS)
-    return dealt.groupBy(F.pmod("block", F.lit(tasks)).alias("task")).applyInArrow(_compared(compare, whole_sets), "a long, b long")
+    block = F.xxhash64("main", F.col("row").cast("long"), F.col("column").cast("long"))
+    alone = F.col("columns") > 1
+    kept = (
+        F.struct(alone.alias("alone"), F.when(alone, block).otherwise(F.pmod(block, F.lit(tasks))).alias("number")).alias("task"),
+        block.alias("block"), "doc_id", "component", "outside", "value",
+    )
+    dealt = all_docs.select(*kept).union(outside.select(*kept))
+    return dealt.groupBy("task").applyInArrow(_compared(compare, whole_sets), "a long, b long")
+
+
+def _typical(posted: DataFrame) -> DataFrame:
+    """`place, centre, posted`: the most typical of the given documents at each place, and how many there are."""
+    typical = F.max_by(F.struct("doc_id", "size"), F.struct("popularity", -F.col("doc_id"))).alias("centre")
+    return posted.groupBy("place").agg(typical, F.count("*").alias("posted"))
+
+
+def _pairs_with(centre: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """The pairs `a, b` of each place's centre with the documents there that are about as large."""
+    close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    return stored(
+        postings.join(centre, "place")
+        .where((F.col("centre.doc_id") != F.col("doc_id")) & close(F.col("centre.size"), F.col("size")))
+        .select(F.least("centre.doc_id", "doc_id").alias("a"), F.greatest("centre.doc_id", "doc_id").alias("b"))
+        .distinct(),
+        "centre_pairs",
+    )
+
+
+def _split_places(postings: DataFrame, names: DataFrame) -> DataFrame:
+    """The postings at places that hold several components, with their `component` and the largest one, `main`."""
+    named = stored(
+        postings.join(names, F.col("doc_id") == F.col("node"), "left").select(
+            "place", "doc_id", "size", "popularity", F.coalesce("component", "doc_id").alias("component")
+        ),
+        "named_postings",
+    )
+    sizes = named.groupBy("place", "component").agg(F.count("*").alias("members"))
+    main = sizes.groupBy("place").agg(
+        F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("components")
+    )
+    return stored(named.join(main.where("components > 1").drop("components"), "place"), "split_places")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -218,8 +255,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents with equal sets form a class, and one stands for it. Within a place of the index every
     document is first compared with the most typical one there, which joins most of a group without
-    comparing its members with each other. Where a place then still holds several components, the
-    documents outside its largest one are compared with all that are there.
+    comparing its members with each other. Where many are left outside the largest component of a place, the
+    most typical of those is next, as long as this halves their number. Then the documents still outside
+    are compared with all that are there.
 
     A null text, or one without words, has no shingles and is linked with nothing. Rows that repeat a
     `doc_id` with the same text give one row; a null `doc_id` is left out. An empty table gives an
@@ -233,31 +271,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketches = stored(classes.select("first.doc_id", "size", "first.signature"), "classes")
     postings = stored(_postings(sketches, percent), "postings")
 
-    centre = postings.groupBy("place").agg(
-        F.max_by(F.struct("doc_id", "size"), F.struct("popularity", -F.col("doc_id"))).alias("centre")
-    )
-    close = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    first_pairs = stored(
-        postings.join(centre, "place")
-        .where((F.col("centre.doc_id") != F.col("doc_id")) & close(F.col("centre.size"), F.col("size")))
-        .select(F.least("centre.doc_id", "doc_id").alias("a"), F.greatest("centre.doc_id", "doc_id").alias("b"))
-        .distinct(),
-        "first_pairs",
-    )
-    links = _confirmed(first_pairs, sketches, numbered, words, percent)
+    links = _confirmed(_pairs_with(_typical(postings), postings, percent), sketches, numbered, words, percent)
     names = connected_components(links)
-
-    named = stored(
-        postings.join(names, F.col("doc_id") == F.col("node"), "left").select(
-            "place", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")
-        ),
-        "named_postings",
-    )
-    sizes = named.groupBy("place", "component").agg(F.count("*").alias("members"))
-    main = sizes.groupBy("place").agg(
-        F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("components")
-    )
-    split = stored(named.join(main.where("components > 1").drop("components"), "place"), "split_places")
+    split, before = _split_places(postings, names), None
+    while True:
+        crowded = stored(_typical(split.where("component != main")).where(F.col("posted") > BLOCK_DOCS), "crowded_places")
+        left = crowded.agg(F.sum("posted")).first()[0] or 0
+        if not left or (before and 2 * left > before):
+            break
+        before = left
+        links = links.union(_confirmed(_pairs_with(crowded, split, percent), sketches, numbered, words, percent))
+        names = connected_components(links)
+        split = _split_places(postings, names)
     members = stored(
         split.groupBy("main", "doc_id").agg(F.first("component").alias("component")).withColumn("outside", F.expr("component != main")),
         "split_groups",

@@ -8,9 +8,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import near_dedup
 from ledgerflow.llm.corpus import URL_RULES, tokenizer_path
 from ledgerflow.llm.decontamination import contaminated_documents, drop_contaminated
 from ledgerflow.llm.language_id import document_languages, drop_unidentified, page_languages, train_trigram_model
@@ -96,6 +98,21 @@ def test_edited_copies_of_one_origin_form_one_group(spark):
     assert set(found.values()) == {(100,)}
 
 
+def test_blocks_of_a_large_group_are_compared_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 100)
+    monkeypatch.setattr(near_dedup, "_compared", lambda *_: lambda rows: pa.table({"a": [rows.num_rows], "b": [0]}))
+    members = spark.range(2000).selectExpr("0L as main", "id as doc_id", "if(id < 1000, id, 0L) as component", "id between 1 and 999 as outside")
+    values = spark.range(2000).selectExpr("id as doc_id", "array(id) as value")
+    tasks = [r.a for r in near_dedup._between_components(members, values, None, False).collect()]
+    assert len(tasks) == 200 and max(tasks) < 300
+
+
+def test_crowded_places_do_not_change_the_groups(docs, monkeypatch):
+    expected = by_id(near_duplicates(docs, 2), "component_id")
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 2)
+    assert by_id(near_duplicates(docs, 2), "component_id") == expected
+
+
 def test_license_notices(docs, texts):
     found = by_id(scan_licenses(docs), "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     for i, text in texts.items():
