@@ -4,6 +4,7 @@ Every place of a text where `width` bytes follow begins a window. Windows are so
 are long, most significant digit first, and those that stay together to the last digit are equal. The
 first digit deals the windows out over the cluster: it is the least hash of any short gram within the
 window, which neighbouring windows mostly share, so a whole run of them travels as one piece of text.
+Windows around a gram that very many texts hold are dealt out by fingerprints of their own instead.
 Most windows then prove to be alone by a fingerprint of the whole. The later digits are fingerprints of
 successive parts of the window; after each of them, windows that only one document holds drop out.
 """
@@ -28,6 +29,8 @@ GRAM = 12
 BLOCK_BYTES = 8 << 20
 #: Windows that one group sorts, on average. The number of groups follows from the corpus.
 GROUP_WINDOWS = 1 << 20
+#: Windows with the same first digit from which on they no longer go to one group.
+DIGIT_WINDOWS = GROUP_WINDOWS // 4
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,7 +43,10 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, width: int, hasher: ByteHasher) -> Iterator[tuple[np.ndarray, ...]]:
-    """First byte, end, first digit and fingerprint of each run of windows with the same first digit."""
+    """First byte, end, first digit and fingerprint of each run of windows with the same first digit.
+
+    The hasher stays loaded with the slice that begins at the last value, the slice's first byte.
+    """
     for base in range(0, len(data), SLICE_BYTES):
         part = data[base : base + SLICE_BYTES + width - 1]
         if len(part) < width:
@@ -58,7 +64,53 @@ def _runs(data: np.ndarray, bounds: np.ndarray, width: int, hasher: ByteHasher)
         begins[1:] |= inside[2:-1] & ~same
         ends[:-1] |= inside[1:-2] & ~same
         starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + width
-        yield starts + base, stops + base, digit[starts], hasher.ranges(starts, stops)
+        yield starts + base, stops + base, digit[starts], hasher.ranges(starts, stops), base
+
+
+def _digit_counts(width: int, share: float):
+    """How many windows of a batch have each first digit, if these are at least `share` of its bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = ByteHasher()
+        for batch in batches:
+            data, bounds = text_bytes(batch.column(0))
+            found = [(digits, stops - starts - width + 1) for starts, stops, digits, *_ in _runs(data, bounds, width, hasher)]
+            if found:
+                digits, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+                names, which = np.unique(digits, return_inverse=True)
+                n = np.bincount(which, counts, len(names)).astype(np.int64)
+                often = n >= share * len(data)
+                yield pa.RecordBatch.from_arrays([pa.array(names[often].view(np.int64)), pa.array(n[often])], ["digit", "n"])
+
+    return run
+
+
+def _common_digits(texts: DataFrame, width: int, size: int) -> np.ndarray:
+    """The first digits of at least `DIGIT_WINDOWS` windows, sorted; some may have only half as many.
+
+    A batch leaves out digits that are rare in it. All batches together leave out less than half of
+    `DIGIT_WINDOWS` for any digit, so none of the common ones is missed.
+    """
+    half = DIGIT_WINDOWS / 2
+    counts = texts.select("text").mapInArrow(_digit_counts(width, half / max(1, size)), "digit long, n long")
+    common = counts.groupBy("digit").agg(F.sum("n").alias("n")).where(F.col("n") >= half).select("digit")
+    return np.sort(np.array([r.digit for r in common.collect()], np.int64).view(np.uint64))
+
+
+def _places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Every place of runs that begin at `starts`."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _repeats(docs: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Which windows a lesser document holds too, by two fingerprints."""
+    order = np.lexsort((low, high))
+    heads = np.flatnonzero(np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))[: len(order)])
+    repeats = np.zeros(len(docs), bool)
+    if len(order):
+        least = np.minimum.reduceat(docs[order], heads)
+        repeats[order] = docs[order] > np.repeat(least, np.diff(np.append(heads, len(order))))
+    return repeats
 
 
 def _pack(*columns: np.ndarray, text: bytes) -> bytes:
@@ -80,15 +132,30 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[shift + np.arange(len(shift))]
 
 
-def _sent_runs(width: int, groups: int):
+def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(group, kind="stable")
+    names, firsts = np.unique(group[order], return_index=True)
+    return zip(names.tolist(), np.split(order, firsts[1:]), strict=True) if len(names) else iter(())
+
+
+def _sent_runs(width: int, groups: int, common: np.ndarray):
     """Texts to runs of windows, packed by the group that their first digit names.
 
+    Windows with a `common` first digit go one by one, as two fingerprints, to the group that these name.
+
     Of equal runs in different documents of a block only those of the least document are sent with their
     text. The others are repeats already, and only their places go along, with a negative size.
     """
 
     def block(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, hasher: ByteHasher) -> Iterator[pa.RecordBatch]:
-        found = list(_runs(data, bounds, width, hasher))
+        found, single = [], [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for starts, stops, digits, prints, base in _runs(data, bounds, width, hasher):
+            alone = np.isin(digits, common)
+            if alone.any():
+                place = _places(starts[alone] - base, (stops - starts)[alone] - width + 1)
+                halves = hasher.ranges(place, place + width // 2), hasher.ranges(place + width // 2, place + width)
+                single.append((place + base, *(x.view(np.int64) for x in halves)))
+            found.append([x[~alone] for x in (starts, stops, digits, prints)])
         if not found:
             return
         starts, stops, digits, prints = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -103,14 +170,30 @@ def _sent_runs(width: int, groups: int):
             least[order] = np.repeat(np.minimum.reduceat(docs[order], heads), np.diff(np.append(heads, len(order))))
         sizes = np.where(docs > least, starts - stops, stops - starts)
         group = (mixed(digits) % np.uint64(groups)).astype(np.int64)
-        by_group = np.argsort(group, kind="stable")
-        names, firsts = np.unique(group[by_group], return_index=True)
-        packed = []
-        for rows in np.split(by_group, firsts[1:]) if len(names) else []:
+
+        place, high, low = (np.concatenate(x) for x in zip(*single, strict=True))
+        holder = np.searchsorted(bounds, place, "right") - 1
+        owner, within = ids[holder], place - bounds[holder]
+        known = _repeats(owner, high, low)
+        ends = np.flatnonzero(np.append(np.diff(place[known]) != 1, True)[: known.sum()])
+        heads = np.append(0, ends[:-1] + 1)[: len(ends)]
+        docs, at = np.append(docs, owner[known][heads]), np.append(at, within[known][heads])
+        sizes = np.append(sizes, within[known][heads] - within[known][ends] - width)
+        group = np.append(group, (mixed(owner[known][heads].astype(np.uint64)) % np.uint64(groups)).astype(np.int64))
+        names, packed, kinds = [], [], []
+        for name, rows in _by_group(group):
             sent = rows[sizes[rows] > 0]
             text = _gather(data, starts[sent], sizes[sent]).tobytes()
+            names.append(name)
             packed.append(_pack(docs[rows], at[rows], sizes[rows], text=text))
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(packed, pa.binary())], ["part", "runs"])
+            kinds.append(False)
+        owner, within, high, low = (x[~known] for x in (owner, within, high, low))
+        for name, rows in _by_group((mixed((high ^ low).view(np.uint64)) % np.uint64(groups)).astype(np.int64)):
+            names.append(name)
+            packed.append(_pack(owner[rows], within[rows], high[rows], low[rows], text=b""))
+            kinds.append(True)
+        columns = [pa.array(names, pa.int64()), pa.array(packed, pa.binary()), pa.array(kinds, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "runs", "single"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher()
@@ -173,14 +256,18 @@ def _repeated(width: int):
     digits = [(0, width // 2), (width // 2, width)]
 
     def run(table: pa.Table) -> pa.Table:
-        columns, texts = [], []
-        for value in table.column("runs"):
-            numbers, text = _unpack(value.as_py(), 3)
-            columns.append(numbers)
+        none = np.zeros(0, np.int64)
+        columns, texts, single = [[none] * 3], [], [[none] * 4]
+        for value, alone in zip(table.column("runs"), table.column("single").to_pylist(), strict=True):
+            numbers, text = _unpack(value.as_py(), 4 if alone else 3)
+            (single if alone else columns).append(numbers)
             texts.append(text)
+        docs, at, high, low = (np.concatenate(x) for x in zip(*single, strict=True))
+        known = _repeats(docs, high, low)
+        out = [(docs[known], at[known], at[known] + width)]
         docs, at, sizes = (np.concatenate(x) for x in zip(*columns, strict=True))
         known = sizes < 0
-        out = [(docs[known], at[known], at[known] - sizes[known])]
+        out.append((docs[known], at[known], at[known] - sizes[known]))
         docs, at, sizes = docs[~known], at[~known], sizes[~known]
         if len(docs):
             counts = sizes - width + 1
@@ -237,6 +324,14 @@ def _outside(text: Column, spans: Column) -> Column:
     return F.when(spans.isNull(), whole).otherwise(rest)
 
 
+def _dealt_windows(numbered: DataFrame, width: int) -> DataFrame:
+    """`part, runs, single`: all windows, packed by the group that finds the equal ones among them."""
+    size = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(1, math.ceil(size / GROUP_WINDOWS))
+    common = _common_digits(numbered, width, size)
+    return numbered.mapInArrow(_sent_runs(width, groups, common), "part long, runs binary, single boolean")
+
+
 def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     """`doc_id, spans`: for each document with repeats, the maximal byte ranges to remove.
 
@@ -244,10 +339,7 @@ def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     bytes that each also begin in a document with a smaller `doc_id`.
     """
     numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text > ''")
-    size = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, math.ceil(size / GROUP_WINDOWS))
-    runs = numbered.mapInArrow(_sent_runs(width, groups), "part long, runs binary")
-    ranges = runs.groupBy("part").applyInArrow(_repeated(width), "doc_id long, first long, stop long")
+    ranges = _dealt_windows(numbered, width).groupBy("part").applyInArrow(_repeated(width), "doc_id long, first long, stop long")
     by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("ranges"))
     return stored(by_doc.mapInArrow(_merged, "doc_id long, spans array<long>"), "repeated_spans")
 

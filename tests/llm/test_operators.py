@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import near_dedup
+from ledgerflow.llm import near_dedup, window_dedup
 from ledgerflow.llm.corpus import URL_RULES, tokenizer_path
 from ledgerflow.llm.decontamination import contaminated_documents, drop_contaminated
 from ledgerflow.llm.language_id import document_languages, drop_unidentified, page_languages, train_trigram_model
@@ -53,7 +53,9 @@ def test_shared_lines(docs, texts):
     assert result.columns[: len(docs.columns)] == docs.columns and result.count() == docs.count()
 
 
-def test_repeated_windows(docs, texts):
+@pytest.mark.parametrize("digit_windows", [window_dedup.DIGIT_WINDOWS, 60, 2])
+def test_repeated_windows(docs, texts, digit_windows, monkeypatch):
+    monkeypatch.setattr(window_dedup, "DIGIT_WINDOWS", digit_windows)
     first, expected = {}, {}
     for i in sorted(texts):
         data = (texts[i] or "").encode()
@@ -67,6 +69,16 @@ def test_repeated_windows(docs, texts):
     assert expected[20][1] == b""
 
 
+def test_windows_around_a_common_phrase_are_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(window_dedup, "GROUP_WINDOWS", 10_000)
+    monkeypatch.setattr(window_dedup, "DIGIT_WINDOWS", 2_500)
+    varied = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    rows = [(i, f"{varied(i)} written by our own staff in the main office {varied(-i - 1)}") for i in range(3000)]
+    dealt = window_dedup._dealt_windows(spark.createDataFrame(rows, "doc_id long, text string"), 50)
+    sizes = [r.n for r in dealt.groupBy("part").agg(F.sum(F.length("runs")).alias("n")).collect()]
+    assert len(sizes) > 40 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates(docs, texts, words):
     sets = {}
