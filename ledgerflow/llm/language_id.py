@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import join_checked, nested, stored, unnested
+from ledgerflow.llm.tables import join_checked, nested, row_key, stored, unnested
 from ledgerflow.llm.text_hashes import slices, text_bytes
 from ledgerflow.llm.url_filter import url_parts
 
@@ -179,11 +179,11 @@ def identify_languages(texts: DataFrame, model: TrigramModel, min_probability: f
     )
 
 
-def document_languages(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Languages of documents (`id` is the `doc_id`): `lang` is the declared one and `source` the host."""
+def document_languages(docs: DataFrame, min_probability: float = 0.5, key: Column | None = None) -> DataFrame:
+    """Languages of documents (`id` is `key` or the `doc_id`): `lang` is the declared one and `source` the host."""
     text = docs.select(F.col("lang").alias("language"), "text")
     evidence = docs.select(
-        F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).alias("suffix")
+        (F.col("doc_id") if key is None else key).alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).alias("suffix")
     )
     return identify_languages(evidence, train_trigram_model(text), min_probability)
 
@@ -204,8 +204,7 @@ def page_languages(pages: DataFrame, model: TrigramModel, min_probability: float
 
 def drop_unidentified(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """The documents whose language was accepted, with all their columns."""
-    found = document_languages(docs, min_probability)
+    found = document_languages(docs, min_probability, row_key())
     rejected = stored(found.where("not accepted").select(F.col("id").alias("rejected")).distinct(), "unidentified")
-    rows = docs.select(nested(docs).alias("doc"))
-    on = F.col("doc.doc_id").eqNullSafe(F.col("rejected"))
-    return join_checked(rows, rejected, on, "left_anti", 24).select(*unnested(docs))
+    rows = docs.select(nested(docs).alias("doc"), row_key().alias("row"))
+    return join_checked(rows, rejected, F.col("row").eqNullSafe(F.col("rejected")), "left_anti", 32).select(*unnested(docs))

@@ -295,3 +295,5 @@ def test_null_ids(docs, spark):
     nameless = docs.withColumn("doc_id", F.when(F.col("doc_id") > 5, F.col("doc_id")))
     for result in (drop_shared_lines(nameless), drop_repeated_windows(nameless), drop_near_duplicates(nameless, 2), scan_secrets(nameless)):
         assert result.where("doc_id is null").count() == 7
+    textless = nameless.withColumn("doc_id", F.when(F.col("doc_id") != 40, F.col("doc_id")))
+    assert drop_unidentified(textless).where("doc_id is null").count() == 7  # only the one without a text is gone
