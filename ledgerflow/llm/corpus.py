@@ -1,4 +1,4 @@
-"""Reports over a folder of corpus tables: `documents`, `pages` and `benchmark`.
+"""Reports over a folder of corpus tables: `documents`, `pages`, `benchmark` and `embeddings`.
 
 Each takes the session and the folder, runs one operator over the whole table with the settings used in
 production, and reduces texts to counts and digests, which are cheap to compare between runs.
@@ -17,6 +17,7 @@ from ledgerflow.llm.license_scan import scan_licenses
 from ledgerflow.llm.line_dedup import drop_shared_lines
 from ledgerflow.llm.near_dedup import near_duplicates
 from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.pivot_search import highest_products
 from ledgerflow.llm.quality_rules import apply_quality_rules
 from ledgerflow.llm.secret_scan import listed_spans, scan_secrets, with_kinds
 from ledgerflow.llm.url_filter import judge_urls
@@ -120,3 +121,8 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed_spans(of("assign", "access", "hex")), 256).alias("base_sha256"),
         listed_spans(F.col("findings")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth one, by exact inner products."""
+    return highest_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
