@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import join_checked, nested, stored, unnested
-from ledgerflow.llm.text_hashes import CASELESS_VALUES, PUNCTUATION, ByteHasher, mixed, slices, text_bytes, word_bounds
+from ledgerflow.llm.text_hashes import CASELESS_VALUES, PUNCTUATION, ByteHasher, frugal, mixed, slices, text_bytes, word_bounds
 
 #: The places of a seed's words. As one place may be left out on either side, words that were changed, added or
 #: taken away hide no seed from its neighbours: all of an item must be broken up to hide it.
@@ -139,6 +139,7 @@ def _passages(index: ItemIndex, words: np.ndarray, before: np.ndarray, min_score
 
 
 def _aligned(index: ItemIndex, min_score: float):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(CASELESS_VALUES)
         for batch in batches:

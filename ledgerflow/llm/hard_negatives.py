@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import stored
+from ledgerflow.llm.text_hashes import frugal
 from ledgerflow.llm.vectors import every_pair, first_places, in_blocks, matrix, ranked, whole_vectors
 
 #: Anchors whose tables are in memory at once, and candidates that are looked up in them.
@@ -61,6 +62,7 @@ def looked_up_scores(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return out.T
 
 
+@frugal
 def _planed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of candidates to their ids in order, their labels and their bit planes."""
     for batch in batches:
@@ -76,6 +78,7 @@ def _planed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _scored(select):
     """Pairs of an anchor block and a candidate block to what `select` picks from the scores of each anchor."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = (batch.column(name) for name in ("anchors", "ids", "labels", "planes", "groups", "bits"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import join_checked, nested, row_key, stored, unnested
-from ledgerflow.llm.text_hashes import slices, text_bytes
+from ledgerflow.llm.text_hashes import frugal, slices, text_bytes
 from ledgerflow.llm.url_filter import url_parts
 
 #: Different labelled texts that the trigram model learns from, for each language, and languages it can tell apart.
@@ -99,6 +99,7 @@ def train_trigram_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
 
 
 def _scored(model: TrigramModel):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, letters = [], []

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.tables import join_checked, nested, stored, unnested
-from ledgerflow.llm.text_hashes import ByteHasher, CASELESS_VALUES, mixed, shingle_sets
+from ledgerflow.llm.text_hashes import CASELESS_VALUES, ByteHasher, frugal, mixed, shingle_sets
 
 #: Length of a signature, and how many coordinates must agree before two sets are compared. Of two sets
 #: with a similarity of 0.8, fewer agree about once in ten million times.
@@ -41,6 +41,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketched(words: int):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(CASELESS_VALUES)
         for batch in batches:
@@ -63,6 +64,7 @@ def _sketched(words: int):
 
 
 def _whole_sets(words: int):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(CASELESS_VALUES)
         for batch in batches:
@@ -73,6 +75,7 @@ def _whole_sets(words: int):
 
 
 def _similar(percent: int):
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []

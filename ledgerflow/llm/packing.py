@@ -19,15 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import join_checked, stored
-from ledgerflow.llm.text_hashes import slices, text_bytes
+from ledgerflow.llm.text_hashes import frugal, slices, text_bytes
 
 SEQUENCE_TOKENS = 4096
 #: Tokens over which the mixture is held: 64 sequences.
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 END_OF_TEXT = 2
-#: Distinct words whose ids a task remembers.
-CACHED_WORDS = 1_000_000
-
+#: Distinct words whose ids a task remembers. They are forgotten when it ends, as the next texts bring mostly new ones.
+CACHED_WORDS = 500_000
 
 
 class WordEncoder:
@@ -74,19 +73,22 @@ _encoders: dict[str, WordEncoder] = {}
 def _encoded(path: str, end_id: int):
     """Texts to token ids, with `end_id` after each text."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(path) or _encoders.setdefault(path, WordEncoder(path))
         end = end_id.to_bytes(4, "little")
-        for batch in batches:
-            _, bounds = text_bytes(batch.column(2))
-            ids = []
-            for first, last in slices(bounds):
-                texts = batch.column(2).slice(first, last - first).fill_null("").to_pylist()
-                ids += [code + end for code in encoder.encode(texts)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "source", "tokens", "token_ids"],
-            )
+        try:
+            for batch in batches:
+                _, bounds = text_bytes(batch.column(2))
+                for first, last in slices(bounds):
+                    rows = batch.slice(first, last - first)
+                    ids = [code + end for code in encoder.encode(rows.column(2).fill_null("").to_pylist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column(0), rows.column(1), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
+                        ["doc_id", "source", "tokens", "token_ids"],
+                    )
+        finally:
+            encoder.known.clear()
 
     return run
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ledgerflow.llm.tables import nested, unnested
-from ledgerflow.llm.text_hashes import ByteHasher, mixed, slices, text_bytes, word_bounds
+from ledgerflow.llm.text_hashes import ByteHasher, frugal, mixed, slices, text_bytes, word_bounds
 
 #: A run has at least this many words and this many rounds.
 RUN_WORDS, RUN_ROUNDS = 6, 4
@@ -115,6 +115,7 @@ def _numbered_words(hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray,
     return words, starts
 
 
+@frugal
 def _collapsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents to their runs and to what is left with one round of each."""
     hasher = ByteHasher()

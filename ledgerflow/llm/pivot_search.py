@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import stored
+from ledgerflow.llm.text_hashes import frugal
 from ledgerflow.llm.vectors import TOGETHER, first_places, matrix, ranked, whole_vectors
 
 #: Pivots, and how many vectors they are chosen from. Any choice gives the same results.
@@ -71,6 +72,7 @@ def _best(ids: np.ndarray, scores: np.ndarray, own: int, count: int) -> tuple[np
 def _keyed(pivots: np.ndarray, length: float):
     """Vectors to their nearest pivot and the distance to it."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             away = _distances(_widened(matrix(batch.column(1)), pivots.shape[1] - 1, length), pivots)
@@ -84,6 +86,7 @@ def _keyed(pivots: np.ndarray, length: float):
 def _packed(size: int, key: str | None = None):
     """Sorted rows to arrays of up to `size` neighbours, of the same `key` if one is named."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch[key].to_numpy() if key else np.zeros(batch.num_rows)
@@ -100,6 +103,7 @@ def _packed(size: int, key: str | None = None):
 def _opened(count: int):
     """Rings to the queries in them, each with what it finds in its own ring."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ring, block in zip(batch["ring"].to_pylist(), batch["rows"], strict=True):
@@ -133,6 +137,7 @@ def _least(rows: pa.StructArray) -> np.ndarray:
 def _reached(pivots: np.ndarray, length: float):
     """Query blocks to the distances from each pivot that any of their queries still has to look at."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, block in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
@@ -148,6 +153,7 @@ def _reached(pivots: np.ndarray, length: float):
 def _expanded(pivots: np.ndarray, length: float, count: int):
     """Query blocks beside rings, nearest first, to what the queries find in them."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         for batch in batches:

@@ -6,13 +6,15 @@ windows of a whole batch take a few vector operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, which bounds the working memory of a task.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that separate words: ASCII white space, or every ASCII character but letters and digits.
@@ -37,7 +39,7 @@ CASELESS_VALUES[65:91] = BYTE_VALUES[97:123]
 class ByteHasher:
     """Range hashes of byte buffers: equal ranges have equal hashes wherever they stand."""
 
-    #: Powers of the base and of its inverse, as far as any buffer of this process has needed them.
+    #: Powers of the base and of its inverse, long enough for a slice. A hasher has longer ones while it lasts.
     powers = inverse = np.ones(1, np.uint64)
 
     def __init__(self, values: np.ndarray = BYTE_VALUES):
@@ -45,13 +47,14 @@ class ByteHasher:
 
     def load(self, data: np.ndarray) -> None:
         if len(data) >= len(self.powers):
-            n = len(data) + 1
+            n = max(len(data), 2 * SLICE_BYTES) + 1
             back = np.uint64(pow(int(_ODD), -1, 1 << 64))
             ones = np.ones(n, np.uint64)
             ones[1:] = _ODD
-            ByteHasher.powers = np.cumprod(ones)
+            keeper = self if len(data) > 2 * SLICE_BYTES else ByteHasher
+            keeper.powers = np.cumprod(ones)
             ones[1:] = back
-            ByteHasher.inverse = np.cumprod(ones)
+            keeper.inverse = np.cumprod(ones)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.values[data] * self.powers[: len(data)], out=self.sums[1:])
 
@@ -64,6 +67,27 @@ class ByteHasher:
         return mixed((self.sums[size:] - self.sums[:n]) * self.inverse[:n])
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def frugal(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """A task function that hands its freed memory back to the system when it ends.
+
+    Python workers live on between tasks, and without this so does what their allocators have gathered.
+    """
+
+    @wraps(run)
+    def wrapped(batches: Batches) -> Batches:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
+
+    return wrapped
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column end to end, and where each text begins; null is empty."""
     column = column.cast(pa.large_string()).fill_null("")

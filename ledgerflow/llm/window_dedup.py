@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import bind, join_checked, nested, stored, unnested
-from ledgerflow.llm.text_hashes import SLICE_BYTES, ByteHasher, mixed, text_bytes
+from ledgerflow.llm.text_hashes import SLICE_BYTES, ByteHasher, frugal, mixed, text_bytes
 
 #: Bytes of a gram of the first digit. Longer ones are less often common to many texts.
 GRAM = 12
 #: Texts whose equal runs are merged before they are sent, in bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Windows that one group sorts, on average. The number of groups follows from the corpus.
-GROUP_WINDOWS = 1 << 20
+GROUP_WINDOWS = 1 << 18
 #: Windows with the same first digit from which on they no longer go to one group.
 DIGIT_WINDOWS = GROUP_WINDOWS // 4
 
@@ -70,6 +70,7 @@ def _runs(data: np.ndarray, bounds: np.ndarray, width: int, hasher: ByteHasher)
 def _digit_counts(width: int, share: float):
     """How many windows of a batch have each first digit, if these are at least `share` of its bytes."""
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher()
         for batch in batches:
@@ -195,6 +196,7 @@ def _sent_runs(width: int, groups: int, common: np.ndarray):
         columns = [pa.array(names, pa.int64()), pa.array(packed, pa.binary()), pa.array(kinds, pa.bool_())]
         yield pa.RecordBatch.from_arrays(columns, ["part", "runs", "single"])
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher()
         held: list[pa.RecordBatch] = []
@@ -296,6 +298,7 @@ def _repeated(width: int):
     return run
 
 
+@frugal
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Overlapping and touching ranges of a document to the maximal ones."""
     for batch in batches:
