@@ -26,11 +26,11 @@ from ledgerflow.llm.text_hashes import SLICE_BYTES, ByteHasher, frugal, mixed, t
 #: Bytes of a gram of the first digit. Longer ones are less often common to many texts.
 GRAM = 12
 #: Texts whose equal runs are merged before they are sent, in bytes.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 #: Windows that one group sorts, on average. The number of groups follows from the corpus.
-GROUP_WINDOWS = 1 << 18
+GROUP_WINDOWS = 1 << 19
 #: Windows with the same first digit from which on they no longer go to one group.
-DIGIT_WINDOWS = GROUP_WINDOWS // 4
+DIGIT_WINDOWS = GROUP_WINDOWS // 2
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
