@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 4096
 #: Tokens over which the mixture is held: 64 sequences.
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 END_OF_TEXT = 2
+#: Texts are encoded in slices of about this many bytes; a word that recurs within one is looked up once.
+ENCODED_BYTES = 1 << 20
 #: Distinct words whose ids a task remembers. They are forgotten when it ends, as the next texts bring mostly new ones.
 CACHED_WORDS = 500_000
 
@@ -80,7 +82,7 @@ def _encoded(path: str, end_id: int):
         try:
             for batch in batches:
                 _, bounds = text_bytes(batch.column(2))
-                for first, last in slices(bounds):
+                for first, last in slices(bounds, ENCODED_BYTES):
                     rows = batch.slice(first, last - first)
                     ids = [code + end for code in encoder.encode(rows.column(2).fill_null("").to_pylist())]
                     yield pa.RecordBatch.from_arrays(

@@ -7,6 +7,7 @@ windows of a whole batch take a few vector operations.
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
 
@@ -71,19 +72,25 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def frugal(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
-    """A task function that hands its freed memory back to the system when it ends.
+    """A task function that hands freed memory back to the system before it starts and when it ends.
 
-    Python workers live on between tasks, and without this so does what their allocators have gathered.
+    Python workers live on between tasks, and without this so does what their allocators have gathered. The
+    function of the task before, with all that it refers to, is only freed by the garbage collector.
     """
 
+    def hand_back() -> None:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
     @wraps(run)
     def wrapped(batches: Batches) -> Batches:
+        hand_back()
         try:
             yield from run(batches)
         finally:
-            pa.default_memory_pool().release_unused()
-            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-                trim(0)
+            hand_back()
 
     return wrapped
 
