@@ -1,13 +1,14 @@
 """Serving: staging of exported fact files and the upsert into the serving table.
 
-Staging is append-only and never cleared; each load appends the new export files and then,
-for every order those files touch, ranks all of that order's staged rows and upserts the
-winner. Ranking over all staged rows of a touched order makes the result independent of how
-files are split into loads, and rerunning a load adds nothing.
+Staging is append-only and never cleared; each load appends the new export files and then, for every order
+those files touch, upserts the newest of its stored and its new snapshots. The result doesn't depend on
+how files are split into loads, and rerunning a load adds nothing.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,11 @@ from ledgerflow.operators.aggregates import row_counts
 from ledgerflow.operators.merge import upsert_all
 from ledgerflow.operators.sales import latest_staged, order_lookup
 from ledgerflow.plans.landed import SPLIT, landed
-from ledgerflow.sources.tables import TableStore
-from ledgerflow.streaming.files import LOAD_ID, load_staged
+from ledgerflow.sources.tables import PartStore, Version, replace_table, try_read_table
+from ledgerflow.streaming.files import batches_after, load_staged
 
 EXPORT_FILE = "export_file"
+STAGING = "stg_fact_sales_incremental"
 
 
 def export_run_time(path: F.Column) -> F.Column:
@@ -47,31 +49,47 @@ def upsert_serving(spark: SparkSession, folder: str, split: str = SPLIT) -> Data
     return upsert_all(target, source, ["order_id"])
 
 
-def serve_fact_sales(spark: SparkSession, exports: str, store: TableStore, previous_run: str | None, run: str) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class Served:
+    """The serving table as of one load, and the last batch of staging that it reflects."""
+
+    table: Version
+    batch: int = -1
+
+
+def serve_fact_sales(spark: SparkSession, exports: str, store: PartStore, before: Served | None, run: str) -> Served:
     """Load new export files into staging and upsert each touched order's newest snapshot.
 
-    Staging is a Parquet table appended by a file stream with its own checkpoint, so every
-    export file is loaded once; the rows a load appends carry its run id, and the orders
-    touched by the run are theirs. The serving table is versioned in `store`, read at
-    `previous_run` and written at `run`. Absent tables start empty.
+    Staging is appended by a file stream with its own checkpoint, so every export file is loaded once. All
+    batches that the state `before` doesn't reflect are served, whichever run staged them, so that a
+    load that failed midway is made good by the next one. The stored row of an order is the newest of all its
+    earlier snapshots; only it competes with the new ones, and staging is not ranked again.
     """
-    staging_path = f"{store.root}/stg_fact_sales_incremental"
-    checkpoint = f"{store.root}/_checkpoints/stg_fact_sales_incremental"
-    load_staged(spark, exports, fact_schema_ddl(), staging_path, checkpoint, load_id=run)
-    staged = spark.read.parquet(staging_path)
-    touched = staged.where(F.col(LOAD_ID) == F.lit(run)).select("order_id").distinct()
-    staging = staged.select(*FACT_COLUMN_NAMES)
-    winners = latest_staged(staging.join(touched, "order_id", "left_semi"))
-    serving = store.read("fact_sales", previous_run)
-    if serving is None:
-        serving = spark.createDataFrame([], fact_schema_ddl())
-    served = store.write("fact_sales", run, upsert_all(serving, winners, ["order_id"]))
-    return {"staging": staging, "serving": served}
+    before = before or Served({})
+    load_staged(spark, exports, fact_schema_ddl(), staging_path(store), f"{store.root}/_checkpoints/{STAGING}")
+    new, batch = batches_after(try_read_table(spark, staging_path(store)), before.batch)
+    if new is None:
+        return before
+    new = new.select(*FACT_COLUMN_NAMES)
+    served = store.matching(before.table, new, ["order_id"], new)
+    winners = replace_table(latest_staged(served.unionByName(new)), f"{store.root}/served_rows/run={run}")
+    return Served(store.merge("fact_sales", before.table, run, winners, ["order_id"]), batch)
+
+
+def staging_path(store: PartStore) -> str:
+    return f"{store.root}/{STAGING}"
+
+
+def serving_tables(store: PartStore, served: Served) -> dict[str, DataFrame]:
+    """The `serving` and `staging` tables."""
+    empty = store.spark.createDataFrame([], fact_schema_ddl())
+    staged = try_read_table(store.spark, staging_path(store))
+    return {"serving": store.read(served.table, empty), "staging": empty if staged is None else staged.select(*FACT_COLUMN_NAMES)}
 
 
 def serving_counts(serving: DataFrame, staging: DataFrame) -> DataFrame:
     """Row counts of the serving table and of staging."""
-    return row_counts([("fact_sales", serving), ("stg_fact_sales_incremental", staging)])
+    return row_counts([("fact_sales", serving), (STAGING, staging)])
 
 
 def serving_lookup(serving: DataFrame, order_id: str) -> DataFrame:

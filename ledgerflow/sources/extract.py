@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.threads import at_once
 from ledgerflow.operators.dedup import latest_per_key
 from ledgerflow.sources.landing import CSV_OPTIONS, text_schema, write_landing
 from ledgerflow.sources.tables import is_absent
@@ -130,28 +132,33 @@ def extract_active_sources(
     resumes from its stored mark, or from `last_watermark` before its first copy. Count and mark are
     taken from the landed rows, so what a live source gains during the copy waits for the next run.
 
-    Returns one row per active source: `source_table`, `target_path`, `previous_watermark`,
-    `rows_extracted` and `new_watermark` (unchanged when nothing was extracted). A source that fails
-    keeps its mark and does not hold up the others; ExtractionFailed is raised after them. A retry with
+    The sources are copied at the same time. Returns one row per active source: `source_table`, `target_path`,
+    `previous_watermark`, `rows_extracted` and `new_watermark` (unchanged when nothing was extracted). A source that fails
+    keeps its mark and does not hold up the others; ExtractionFailed is raised when all have ended. A retry with
     the same `run_ts` copies only the sources that failed, and leaves the landed files of the others.
     """
-    results, failures = [], {}
-    for row in control.where(F.col("is_active")).collect():
-        name, column, target = row["source_table"], row["watermark_column"], row["target_path"]
-        stored, copied = read_mark(spark, state_root, name, str(run_ts))
-        last = row["last_watermark"] if stored is None else stored
-        count, new_mark = 0, last
-        if not copied:
-            try:
-                rows = extract_incremental(sources(name), column, last, upper)
-                path = write_landing(rows, f"{landing_root.rstrip('/')}/{target}", name, run_ts)
-                count, greatest = landed_extent(spark, path, rows.columns, column)
-                new_mark = greatest if count else last
-                write_mark(spark, state_root, name, new_mark, str(run_ts))
-            except Exception as problem:
-                failures[name] = problem
-                count, new_mark = 0, last
-        results.append((name, target, *[None if m is None else str(m) for m in (last, new_mark)], count))
+    active = {row["source_table"]: row for row in control.where(F.col("is_active")).collect()}
+
+    marks = {name: read_mark(spark, state_root, name, str(run_ts)) for name in active}
+    before = {name: active[name]["last_watermark"] if stored is None else stored for name, (stored, _) in marks.items()}
+
+    def extract(name: str) -> tuple[int, object | None]:
+        """How many rows of a source the run lands, and its new mark."""
+        column, target = active[name]["watermark_column"], active[name]["target_path"]
+        rows = extract_incremental(sources(name), column, before[name], upper)
+        path = write_landing(rows, f"{landing_root.rstrip('/')}/{target}", name, run_ts)
+        count, greatest = landed_extent(spark, path, rows.columns, column)
+        new_mark = greatest if count else before[name]
+        write_mark(spark, state_root, name, new_mark, str(run_ts))
+        return count, new_mark
+
+    ended = at_once(spark, {name: partial(extract, name) for name, (_, copied) in marks.items() if not copied})
+    failures = {name: job.exception() for name, job in ended.items() if job.exception() is not None}
+    results = []
+    for name, row in active.items():
+        last = before[name]
+        count, new_mark = (0, last) if name in failures or name not in ended else ended[name].result()
+        results.append((name, row["target_path"], *[None if m is None else str(m) for m in (last, new_mark)], count))
     out = spark.createDataFrame(results, "source_table string, target_path string, last string, new string, rows_extracted bigint")
     report = out.select(
         "source_table",

@@ -8,11 +8,16 @@ chains, so a lost executor recomputes from stored files, not from the first scan
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.operators.merge import upsert_all
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -67,22 +72,19 @@ def export_append(df: DataFrame, location: str) -> None:
     df.write.mode("append").parquet(location)
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to `folder` came to its end; one that broke off can leave readable files without its mark."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+
 def export_once(df: DataFrame, location: str, run: str) -> None:
-    """Export a run's rows to its own folder of the exchange; a retry finds them and adds nothing."""
+    """Export a run's rows to its own folder of the exchange; a retry finishes it or finds it done."""
     folder = f"{location}/export={run}"
-    if try_read_table(df.sparkSession, folder) is None and not df.isEmpty():
+    if not is_committed(df.sparkSession, folder) and not df.isEmpty():
         df.write.mode("overwrite").parquet(folder)
 
 
-def ensure_table(spark: SparkSession, location: str, like: DataFrame) -> DataFrame:
-    """The table at `location`, created empty with `like`'s schema if absent."""
-    existing = try_read_table(spark, location)
-    if existing is not None:
-        return existing
-    like.limit(0).write.mode("ignore").parquet(location)
-    return spark.read.parquet(location)
-
-
 class TableStore:
     """Versioned tables under one root: `<root>/<name>/run=<run>`."""
 
@@ -105,5 +107,80 @@ class TableStore:
         return lambda name, df: self.write(name, run, df)
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:16]
+#: The folders that hold a table's rows as of one run, by part.
+Version = dict[str, str]
+
+
+class PartStore:
+    """Tables in parts, of which a run writes only those that it changes.
+
+    The rows of a keyed table are dealt out to buckets by their key. A merge rewrites the buckets of the keys
+    it brings; all others stay in the files of earlier runs. The folder of each part is named by its run,
+    so that a failed run leaves earlier versions as they are. Whoever runs a merge keeps the version that it returns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+
+    def bucket(self, keys: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
+
+    def read(self, version: Version | None, like: DataFrame) -> DataFrame:
+        """A whole table; without any part it is empty and shaped like `like`."""
+        if not version:
+            return self.spark.createDataFrame([], like.schema)
+        return self.spark.read.schema(like.schema).parquet(*sorted(set(version.values())))
+
+    def _touched(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        return [str(r[0]) for r in rows.select(self.bucket(keys)).distinct().collect()]
+
+    def matching(self, version: Version | None, rows: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
+        """The table's rows with the keys of `rows`. Buckets without any of these are not read."""
+        parts = {b: version[b] for b in self._touched(rows, keys) if b in version} if version else None
+        return self.read(parts, like).join(rows.select(*keys).distinct(), list(keys), "left_semi").select(*like.columns)
+
+    def merge(self, name: str, version: Version | None, run: str, rows: DataFrame, keys: Sequence[str]) -> Version:
+        """Replace all rows of the keys in `rows`, a stored table, by those in `rows`."""
+        version, touched = version or {}, self._touched(rows, keys)
+        if not touched:
+            return version
+        merged = upsert_all(self.read({b: version[b] for b in touched if b in version}, rows), rows, keys)
+        location = f"{self.root}/{name}/run={run}"
+        merged.withColumn("bucket", self.bucket(keys)).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(location)
+        return {**version, **{b: f"{location}/bucket={b}" for b in touched}}
+
+    def append(self, name: str, version: Version | None, run: str, rows: DataFrame) -> Version:
+        """Add rows as a part of their own."""
+        location = f"{self.root}/{name}/run={run}"
+        stored = replace_table(rows, location)
+        return version or {} if stored.isEmpty() else {**(version or {}), run: location}
+
+    def replace(self, name: str, run: str, rows: DataFrame) -> Version:
+        """A new table instead of the old one."""
+        return self.append(name, None, run, rows)
+
+
+class RunLedger:
+    """One record for each step that a run has finished, with what later steps and runs need of it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def find(self, run: str, step: str) -> dict | None:
+        """A step's record, or None if the run hasn't finished the step."""
+        try:
+            lines = self.spark.read.text(f"{self.root}/run={run}/step={step}").collect()
+        except AnalysisException as problem:
+            if not is_absent(problem):
+                raise
+            return None
+        return json.loads(lines[0][0]) if lines else None
+
+    def once(self, run: str, step: str, work: Callable[[], dict]) -> dict:
+        """Do a step and record it, unless the run has done so before."""
+        record = self.find(run, step)
+        if record is None:
+            record = work()
+            line = self.spark.createDataFrame([(json.dumps(record),)], "record string")
+            line.coalesce(1).write.mode("overwrite").text(f"{self.root}/run={run}/step={step}")
+        return record

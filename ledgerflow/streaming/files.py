@@ -51,26 +51,41 @@ def bronze_stream(spark: SparkSession, path: str, entity: Entity, root: str | No
     return with_lineage(typed, F.col("landed_at"), F.col("source_file")).select(*entity.bronze_columns)
 
 
+BATCH = "batch"
+
+
 def ingest_available(stream: DataFrame, out: str, checkpoint: str, query_name: str | None = None) -> None:
-    """Append everything available to a Parquet table, record progress, then stop."""
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    """Append everything available to a Parquet table, record progress, then stop.
+
+    Each micro-batch is a partition of the table, named in its column `batch`. One that is repeated after a
+    failure replaces its own partition, and whoever reads the table can ask for the batches after the last one seen.
+    """
+
+    def store(rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch}")
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start(out)
+    query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-LOAD_ID = "_load_id"
+def batches_after(table: DataFrame | None, last: int) -> tuple[DataFrame | None, int]:
+    """The rows of later batches than `last`, and the number of the newest batch; only their files are read."""
+    newest = None if table is None else table.agg(F.max(BATCH)).first()[0]
+    if newest is None or newest <= last:
+        return None, last
+    return table.where((F.col(BATCH) > last) & (F.col(BATCH) <= newest)).drop(BATCH), newest
 
 
-def load_staged(spark: SparkSession, path: str, schema: str, out: str, checkpoint: str, load_id: str | None = None) -> None:
+def load_staged(spark: SparkSession, path: str, schema: str, out: str, checkpoint: str) -> None:
     """Append new Parquet export files to staging, once each, then stop.
 
     Only names ending in `.parquet` are read, from any depth below `path`; columns are
-    matched to `schema` by name regardless of case. Each row is tagged with `load_id`, so a
-    caller can tell which rows a load appended, even across a retried load.
+    matched to `schema` by name regardless of case.
     """
     stream = (
         spark.readStream.schema(schema)
@@ -79,4 +94,4 @@ def load_staged(spark: SparkSession, path: str, schema: str, out: str, checkpoin
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(path)
     )
-    ingest_available(stream.withColumn(LOAD_ID, F.lit(load_id).cast("string")), out, checkpoint)
+    ingest_available(stream, out, checkpoint)
