@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.entities import CUSTOMER_TRACKED, CUSTOMERS
 from ledgerflow.operators import history as hist
 from ledgerflow.operators.dedup import latest_version
-from ledgerflow.plans.landed import AS_OF, SPLIT, bronze, landed
+from ledgerflow.plans.landed import AS_OF, SPLIT, bronze
 from ledgerflow.plans.silver import valid_rows
-from ledgerflow.operators.casting import type_landed
 from ledgerflow.sources.tables import TableStore, fresh_workspace
 
 
@@ -50,29 +48,14 @@ def changed_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """History built before the cut-off, extended one landing day at a time after it.
-
-    Applying a change to one customer never looks at another customer, so the days are
-    applied per customer in landing order: round r applies, for every customer, the rows of
-    its r-th landing day after the cut-off, with every earlier valid row of that customer as
-    the replay that late rows are re-derived from. Each customer sees exactly the sequence of
-    one-day applications, in as many rounds as the most-changed customer has landing days.
-    Each round's result is stored, which cuts the lineage.
+    """History built before the cut-off, extended by all that landed since.
+
+    A customer's versions follow from the set of their valid rows, and late rows are re-derived from that
+    set. Applying the landing days one by one or all at once thus gives the same history, and once is
+    enough: the number of jobs doesn't grow with the days.
     """
     store = TableStore(spark, fresh_workspace(spark, "customer-apply"))
-    typed = type_landed(landed(spark, folder, CUSTOMERS.landed_table), CUSTOMERS)
-    valid, _ = valid_rows(typed, CUSTOMERS, AS_OF)
-    cut = F.lit(SPLIT).cast("timestamp_ntz")
-    day = F.to_date(F.col("_ingested_at"))
-    by_day = Window.partitionBy(*CUSTOMERS.key).orderBy(day)
-    before = valid.where(F.col("_ingested_at") < cut).withColumn("_round", F.lit(0))
-    after = valid.where(F.col("_ingested_at") >= cut).withColumn("_round", F.dense_rank().over(by_day))
-    ranked = store.write("valid", "ranked", before.unionByName(after))
-    rounds = ranked.agg(F.max("_round")).collect()[0][0] or 0
-    dim = store.write("dim", "r0000", build_history(ranked.where(F.col("_round") == 0).drop("_round")))
-    for r in range(1, rounds + 1):
-        earlier = ranked.where(F.col("_round") < r).drop("_round")
-        changes = ranked.where(F.col("_round") == r).drop("_round")
-        step = hist.scd2_apply(dim, changes, CUSTOMERS.key, CUSTOMERS.version, CUSTOMER_TRACKED, replay=earlier)
-        dim = store.write("dim", f"r{r:04d}", step)
-    return dim
+    earlier = store.write("valid", "before", valid_customers(spark, folder, before=SPLIT))
+    changes = store.write("valid", "since", valid_customers(spark, folder, since=SPLIT))
+    dim = store.write("dim", "before", build_history(earlier))
+    return hist.scd2_apply(dim, changes, CUSTOMERS.key, CUSTOMERS.version, CUSTOMER_TRACKED, replay=earlier)

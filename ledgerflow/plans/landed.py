@@ -8,6 +8,8 @@ landed before a cut-off (state S1), then on everything, merging into S1 (state S
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,19 +49,28 @@ def all_bronze(spark: SparkSession, folder: str, before: str | None = None) -> d
     return {name: bronze(spark, folder, e, before) for name, e in ENTITIES.items()}
 
 
-def silver_once(spark: SparkSession, folder: str, before: str | None = None, as_of: str = AS_OF) -> silver_jobs.State:
+def saving(store: TableStore, run: str, tables: Collection[str]) -> silver_jobs.Save:
+    """Store the named tables; the others are only computed if something reads them."""
+    return lambda name, df: store.write(name, run, df) if name in tables else df
+
+
+def silver_once(
+    spark: SparkSession, folder: str, before: str | None = None, as_of: str = AS_OF, tables: Collection[str] = silver_jobs.SILVER_TABLES
+) -> silver_jobs.State:
     """Silver state of one run over all rows landed before `before` (all rows if None).
 
-    Each silver table is stored once and read back, so later jobs scan stored files
+    Each of the named silver tables is stored once and read back, so later jobs scan stored files
     instead of re-deriving the whole chain, and a lost executor recomputes from them.
     """
     store = TableStore(spark, fresh_workspace(spark, "silver"))
-    return silver_jobs.run_silver(all_bronze(spark, folder, before), None, as_of, store.saver("run"))
+    return silver_jobs.run_silver(all_bronze(spark, folder, before), None, as_of, saving(store, "run", tables))
 
 
-def two_step(spark: SparkSession, folder: str, as_of: str = AS_OF, split: str = SPLIT) -> tuple[silver_jobs.State, silver_jobs.State]:
+def two_step(
+    spark: SparkSession, folder: str, as_of: str = AS_OF, split: str = SPLIT, tables: Collection[str] = silver_jobs.SILVER_TABLES
+) -> tuple[silver_jobs.State, silver_jobs.State]:
     """States S1 (rows landed before `split`) and S2 (all rows, merged into S1), stored."""
     store = TableStore(spark, fresh_workspace(spark, "two-step"))
-    s1 = silver_jobs.run_silver(all_bronze(spark, folder, split), None, as_of, store.saver("s1"))
-    s2 = silver_jobs.run_silver(all_bronze(spark, folder), s1, as_of, store.saver("s2"))
+    s1 = silver_jobs.run_silver(all_bronze(spark, folder, split), None, as_of, saving(store, "s1", tables))
+    s2 = silver_jobs.run_silver(all_bronze(spark, folder), s1, as_of, saving(store, "s2", tables))
     return s1, s2

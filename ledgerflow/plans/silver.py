@@ -51,6 +51,9 @@ SILVER_TABLES = (
     "shipment_errors",
 )
 
+#: The tables that the sales fact is made from, and the one that a later run needs besides.
+SALES_TABLES = ("dim_customers", "dim_products", "fact_orders", "fact_payments", "fact_shipment_events", "stg_customers_valid")
+
 ERROR_MATCH = {
     "order_errors": ["order_id", "error_type", "error_reason"],
     "payment_errors": ["payment_id", "error_type", "error_reason"],

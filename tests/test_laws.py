@@ -49,6 +49,22 @@ def test_history_applied_by_landing_day_equals_the_build(spark, sf0001):
     assert applied.exceptAll(built).count() == 0 and built.exceptAll(applied).count() == 0
 
 
+def test_history_is_the_same_however_changes_are_split(spark, sf0001):
+    from ledgerflow.entities import CUSTOMER_TRACKED, CUSTOMERS
+    from ledgerflow.operators.history import scd2_apply
+
+    rows = valid_customers(spark, sf0001).cache()
+    cuts = ["2024-03-01", "2024-06-01", "2024-06-20", "2026-01-01"]
+    earlier = rows.where(F.col("_ingested_at") < cuts[0])
+    dim = build_history(earlier)
+    for since, until in zip(cuts, cuts[1:]):
+        part = rows.where((F.col("_ingested_at") >= since) & (F.col("_ingested_at") < until))
+        dim = scd2_apply(dim, part, CUSTOMERS.key, CUSTOMERS.version, CUSTOMER_TRACKED, replay=earlier)
+        earlier = earlier.unionByName(part)
+    built = build_history(rows)
+    assert dim.exceptAll(built).count() == 0 and built.exceptAll(dim).count() == 0
+
+
 def test_quarantine_summary_counts_every_quarantined_row(spark, sf0001):
     from ledgerflow.plans.landed import silver_once
     from ledgerflow.plans.quality import QUARANTINES, quarantine_summary
