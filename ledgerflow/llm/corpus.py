@@ -19,9 +19,10 @@ from ledgerflow.llm.near_dedup import near_duplicates
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.pivot_search import highest_products
 from ledgerflow.llm.quality_rules import apply_quality_rules
-from ledgerflow.llm.secret_scan import listed_spans, scan_secrets, with_kinds
+from ledgerflow.llm.secret_scan import listed_spans, scan_secrets_once, with_kinds
 from ledgerflow.llm.url_filter import judge_urls
 from ledgerflow.llm.window_dedup import drop_repeated_windows
+from ledgerflow.sources.tables import shared_root
 
 #: Which hosts and paths may be crawled: verdict, host, start of the path.
 URL_RULES = (
@@ -112,8 +113,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """The credentials in each document, by kind and place."""
-    found = scan_secrets(table(spark, folder, "documents"))
+    """The credentials in each document, by kind and place.
+
+    The ledger of scanned texts lies in the session's shared folder, so a later run scans new texts only.
+    """
+    found = scan_secrets_once(table(spark, folder, "documents"), f"{shared_root(spark)}/ledgerflow/secret_ledger")
     of = lambda *kinds: with_kinds(F.col("findings"), *kinds)
     return found.select(
         "doc_id",

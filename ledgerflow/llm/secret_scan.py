@@ -7,12 +7,14 @@ has the content, so copies and unchanged versions cost nothing.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import join_checked, nested, stored, unnested
+from ledgerflow.sources.tables import try_read_table
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,11 @@ RULES = (
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", r"eyJ[A-Za-z0-9_-]{10}"),
     SecretRule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s/:@]{1,80}:[^\s/:@]{3,80}@", "://[^\\s/@]{1,160}@"),
 )
-#: Raise it with every change of the rules; contents are then scanned anew.
-RULES_VERSION = 1
+#: Follows from the rules, so that contents are scanned anew whenever one changes.
+RULES_VERSION = zlib.crc32(repr(RULES).encode()) >> 1
 
 SPAN = "array<struct<start:long,rank:int,kind:string,end:long>>"
+LEDGER = f"content string, findings {SPAN}, version int"
 
 
 def _spans(text: Column, rank: int, rule: SecretRule) -> Column:
@@ -85,11 +88,11 @@ def find_secrets(text: Column, rules: tuple[SecretRule, ...] = RULES) -> Column:
     return F.array_sort(F.concat(*[_spans(text, i, r) for i, r in enumerate(rules)]))
 
 
-def scan_new_contents(docs: DataFrame, ledger: DataFrame | None = None, version: int = RULES_VERSION) -> DataFrame:
-    """The ledger after a run: `content, version, findings`, one row per distinct text and version.
+def _scanned(docs: DataFrame, ledger: DataFrame | None, version: int) -> DataFrame:
+    """`content, version, findings` of each distinct text that the ledger lacks under `version`.
 
-    Only texts whose content the given ledger lacks under `version` are scanned. Each is read from one
-    of its documents, so no text is shuffled unless the list of new contents outgrows a broadcast.
+    Each is read from one of its documents, so no text is shuffled unless the list of new contents
+    outgrows a broadcast.
     """
     text = F.coalesce("text", F.lit(""))
     held = docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("content"))
@@ -106,17 +109,19 @@ def scan_new_contents(docs: DataFrame, ledger: DataFrame | None = None, version:
     )
     scanned = chosen.select("content", F.lit(version).alias("version"), find_secrets(F.col("text")).alias("findings"))
     # Rows that repeat a document in whole give the same findings more than once.
-    found = stored(scanned, "scanned_contents").dropDuplicates(["content"])
-    return found if ledger is None else stored(ledger.unionByName(found), "secret_ledger")
+    return stored(scanned, "scanned_contents").dropDuplicates(["content"])
 
 
-def scan_secrets(docs: DataFrame, ledger: DataFrame | None = None, version: int = RULES_VERSION) -> DataFrame:
-    """The columns of `docs` and `findings`, an array of `start, rank, kind, end` in code points.
+def scan_new_contents(docs: DataFrame, ledger: DataFrame | None = None, version: int = RULES_VERSION) -> DataFrame:
+    """The ledger after a run: `content, version, findings`, one row per distinct text and version.
 
-    A null text counts as empty and has no findings. Rows with the same text share one scan,
-    repeated rows stay, and an empty table gives an empty one.
+    Only texts whose content the given ledger lacks under `version` are scanned.
     """
-    known = scan_new_contents(docs, ledger, version).where(F.col("version") == version)
+    found = _scanned(docs, ledger, version)
+    return found if ledger is None else stored(ledger.unionByName(found), "secret_ledger")
+
+
+def _with_findings(docs: DataFrame, known: DataFrame) -> DataFrame:
     hits = stored(known.where(F.size("findings") > 0).select("content", "findings"), "secret_findings")
     rows = docs.select(nested(docs).alias("doc"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("content"))
     joined = join_checked(rows, hits, "content", "left", 112 + 64 * F.size("findings"))
@@ -124,6 +129,26 @@ def scan_secrets(docs: DataFrame, ledger: DataFrame | None = None, version: int
     return joined.select(*unnested(docs, leave_out=("findings",)), findings.alias("findings"))
 
 
+def scan_secrets(docs: DataFrame, ledger: DataFrame | None = None, version: int = RULES_VERSION) -> DataFrame:
+    """The columns of `docs` and `findings`, an array of `start, rank, kind, end` in code points.
+
+    A null text counts as empty and has no findings. Rows with the same text share one scan,
+    repeated rows stay, and an empty table gives an empty one.
+    """
+    return _with_findings(docs, scan_new_contents(docs, ledger, version).where(F.col("version") == version))
+
+
+def scan_secrets_once(docs: DataFrame, location: str, version: int = RULES_VERSION) -> DataFrame:
+    """`scan_secrets` with a ledger that stays at `location`: texts that an earlier run has scanned are not scanned again.
+
+    A run only adds files to the ledger. Each row holds by itself, so a run that breaks off leaves the ledger
+    right, and what two runs add at the same time counts once.
+    """
+    _scanned(docs, try_read_table(docs.sparkSession, location), version).write.mode("append").partitionBy("version").parquet(location)
+    ledger = docs.sparkSession.read.schema(LEDGER).parquet(location)
+    return _with_findings(docs, ledger.where(F.col("version") == version).dropDuplicates(["content"]))
+
+
 def listed_spans(findings: Column) -> Column:
     """Findings as text: `kind:start:end`, comma-joined."""
     return F.array_join(

@@ -21,7 +21,7 @@ from ledgerflow.llm.line_dedup import drop_shared_lines
 from ledgerflow.llm.near_dedup import drop_near_duplicates, near_duplicates
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_rules import apply_quality_rules, default_rules, measured
-from ledgerflow.llm.secret_scan import RULES, listed_spans, scan_new_contents, scan_secrets, with_kinds
+from ledgerflow.llm.secret_scan import RULES, listed_spans, scan_new_contents, scan_secrets, scan_secrets_once, with_kinds
 from ledgerflow.llm.url_filter import judge_urls
 from ledgerflow.llm.window_dedup import drop_repeated_windows
 
@@ -174,6 +174,19 @@ def test_ledger_scans_only_new_contents(docs, spark):
     assert scan_new_contents(docs, new, version=2).count() == 2 * new.count()
 
 
+def test_stored_ledger_spares_the_next_run(docs, no_docs, spark, tmp_path):
+    place = str(tmp_path / "ledger")
+    found = lambda df: sorted(map(str, df.select("doc_id", listed_spans(F.col("findings"))).collect()))
+    assert scan_secrets_once(no_docs, place).isEmpty()
+    scan_secrets_once(docs.where("doc_id < 30"), place)
+    first = found(scan_secrets_once(docs, place))
+    rows = spark.read.parquet(place)
+    assert first == found(scan_secrets(docs)) and rows.count() == docs.select(F.coalesce("text", F.lit(""))).distinct().count()
+    assert found(scan_secrets_once(docs, place)) == first and spark.read.parquet(place).count() == rows.count()
+    scan_secrets_once(docs, place, version=7)
+    assert spark.read.parquet(place).count() == 2 * rows.count()
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/1?x", "https://example.org/en/1", "https://example.org/en/2",
             "ftp://shop.com/fr/#a", "http://shop.com/de/", "http://shop.com", "http://com/de/x", "x://org?/", "http://notorg/"]
@@ -255,6 +268,15 @@ def test_evenly_edited_benchmark_copies_are_found(spark, every):
     assert {r.doc_id for r in found.collect()} == {0, 1, 2}
 
 
+def test_items_of_common_words_are_found_in_every_copy(spark):
+    """An item that most documents hold, and one that shares its beginning with all of them."""
+    opening = "which of the following is the best answer to the question"
+    rows = [(i, f"{opening} a{i} b{i} c{i} d{i} e{i} f{i} g{i} h{i} i{i} j{i} k{i} l{i} m{i}") for i in range(300)]
+    items = spark.createDataFrame([(1, rows[7][1]), (2, f"{opening} again")], "item_id long, text string")
+    found = contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(7, 1), *((i, 2) for i in range(300))}
+
+
 def test_languages_are_told_on_held_out_documents(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(path).withColumn("held_out", F.col("doc_id") % 2 == 0)
