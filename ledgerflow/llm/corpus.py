@@ -22,7 +22,7 @@ from ledgerflow.llm.quality_rules import apply_quality_rules
 from ledgerflow.llm.secret_scan import listed_spans, scan_secrets_once, with_kinds
 from ledgerflow.llm.url_filter import judge_urls
 from ledgerflow.llm.window_dedup import drop_repeated_windows
-from ledgerflow.sources.tables import shared_root
+from ledgerflow.sources.tables import fresh_workspace
 
 #: Which hosts and paths may be crawled: verdict, host, start of the path.
 URL_RULES = (
@@ -112,12 +112,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+def leaked_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """The credentials in each document, by kind and place.
 
-    The ledger of scanned texts lies in the session's shared folder, so a later run scans new texts only.
+    `ledger` is the folder that keeps what has been scanned, so that a later run scans new texts only. Without
+    one, a run begins a ledger of its own and scans every distinct text.
     """
-    found = scan_secrets_once(table(spark, folder, "documents"), f"{shared_root(spark)}/ledgerflow/secret_ledger")
+    found = scan_secrets_once(table(spark, folder, "documents"), ledger or f"{fresh_workspace(spark, 'secrets')}/ledger")
     of = lambda *kinds: with_kinds(F.col("findings"), *kinds)
     return found.select(
         "doc_id",
