@@ -10,6 +10,7 @@ by their whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,10 @@ from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.tables import join_checked, nested, stored, unnested
 from ledgerflow.llm.text_hashes import CASELESS_VALUES, ByteHasher, frugal, mixed, shingle_sets
 
-#: Length of a signature, and how many coordinates must agree before two sets are compared. Of two sets
-#: with a similarity of 0.8, fewer agree about once in ten million times.
-COORDINATES, MATCHES = 48, 22
-#: Documents whose tokens are all shared still post only this many: of any two signatures that agree
-#: in `MATCHES` places, the rarest so many tokens of each have one in common.
-PREFIX = COORDINATES - MATCHES + 1
-
+#: Length of a signature.
+COORDINATES = 48
+#: How often two sets that just reach the similarity may be missed.
+MISSED = 1e-7
 #: Documents of a group that one block compares with as many others.
 BLOCK_DOCS = 1000
 
@@ -35,6 +33,19 @@ _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64))[:, None]
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def matches_needed(percent: int) -> int:
+    """How many coordinates must agree before two sets are compared.
+
+    Each agrees with the chance of the sets' similarity, so fewer than these do so in `MISSED` of all cases.
+    """
+    chance, fewer = percent / 100, 0.0
+    for n in range(COORDINATES + 1):
+        fewer += comb(COORDINATES, n) * chance**n * (1 - chance) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return max(1, n)
+    return COORDINATES
+
+
 def signature(hashes: np.ndarray) -> np.ndarray:
     """For each coordinate the least value that its own hash function gives to the set."""
     return (((hashes[None, :] ^ _SEEDS) * _STEP) >> np.uint64(32)).min(axis=1).astype(np.int64)
@@ -102,6 +113,8 @@ def _postings(sketches: DataFrame, percent: int) -> DataFrame:
     )
     shared = tokens.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1")
     known = tokens.join(shared, "token")
+    # Of any two signatures that agree in enough places, the rarest so many tokens of each have one in common.
+    prefix = COORDINATES - matches_needed(percent) + 1
     # Tokens that one document alone has are the rarest: they fill the first places of its prefix.
     own = Window.partitionBy("doc_id")
     ranked = known.select(
@@ -109,7 +122,7 @@ def _postings(sketches: DataFrame, percent: int) -> DataFrame:
         F.count("*").over(own).alias("n_shared"),
         F.sum("held_by").over(own).alias("popularity"),
         F.row_number().over(own.orderBy("held_by", "token")).alias("rank"),
-    ).where(F.col("rank") + COORDINATES - F.col("n_shared") <= PREFIX)
+    ).where(F.col("rank") + COORDINATES - F.col("n_shared") <= prefix)
     size_range = F.floor(F.log("size") / -float(np.log(percent / 100)) + 1e-9).cast("int")
     return ranked.select(
         F.explode(F.array(size_range, size_range + 1)).alias("range"), "token", "doc_id", "size", "popularity"
@@ -130,7 +143,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: in
     likely = stored(
         pairs.join(named(sketches, "signature", "a", "left"), "a")
         .join(named(sketches, "signature", "b", "right"), "b")
-        .where(F.size(F.filter(equal, lambda e: e)) >= MATCHES)
+        .where(F.size(F.filter(equal, lambda e: e)) >= matches_needed(percent))
         .select("a", "b"),
         "likely_pairs",
     )
@@ -139,9 +152,14 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: in
     return stored(both.select("a", "b", "left", "right").mapInArrow(_similar(percent), "a long, b long"), "links")
 
 
-def _agreeing(one: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Which of the signatures laid end to end agree with one often enough."""
-    return (flat.reshape(-1, COORDINATES) == one).sum(axis=1) >= MATCHES
+def _agreeing(percent: int):
+    needed = matches_needed(percent)
+
+    def compare(one: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which of the signatures laid end to end agree with one often enough."""
+        return (flat.reshape(-1, COORDINATES) == one).sum(axis=1) >= needed
+
+    return compare
 
 
 def _overlapping(percent: int):
@@ -291,7 +309,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "split_groups",
     )
     signed = sketches.select("doc_id", F.col("signature").alias("value"))
-    met = _between_components(members, signed, _agreeing, False).select(F.col("a").alias("doc_id"))
+    met = _between_components(members, signed, _agreeing(percent), False).select(F.col("a").alias("doc_id"))
     sets = _sets(numbered, met, words).withColumnRenamed("hashes", "value")
     more = stored(_between_components(members, sets, _overlapping(percent), True), "more_links")
     joined = links.union(more)

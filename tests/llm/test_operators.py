@@ -96,6 +96,17 @@ def test_near_duplicates(docs, texts, words):
     assert name[21] == name[20] == 3 and name[22] == name[23] == 4
 
 
+def test_lower_similarities_are_found_too(spark):
+    """Pairs that share just over half of their words, which agree in few places of a signature."""
+    rows = []
+    for i in range(200):
+        common = [f"c{i}x{k}" for k in range(52)]
+        rows += [(2 * i + side, " ".join(common + [f"o{i}x{side}x{k}" for k in range(25)])) for side in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert by_id(near_duplicates(docs, words=1, percent=50), "component_id") == {i: (i - i % 2,) for i in range(400)}
+    assert near_dedup.matches_needed(80) == 22 and near_dedup.matches_needed(100) == near_dedup.COORDINATES
+
+
 def test_edited_copies_of_one_origin_form_one_group(spark):
     """Copies that differ from each other more than from their origin still meet."""
     origin = [f"word{i}" for i in range(200)]
