@@ -49,6 +49,7 @@ def _by_text(column: pa.Array) -> Iterator[np.ndarray]:
             yield part[a:b], classes[a : max(a, b - 2)]
 
 
+@frugal
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: dict[str, np.ndarray] = {}
@@ -104,7 +105,8 @@ def _scored(model: TrigramModel):
         for batch in batches:
             scores, letters = [], []
             for text, classes in _by_text(batch.column(1)):
-                scores.append(model.weights[classes].sum(axis=0, dtype=np.float64))
+                parts = range(0, max(1, len(classes)), CLASSES)
+                scores.append(sum(model.weights[classes[i : i + CLASSES]].sum(axis=0, dtype=np.float64) for i in parts))
                 letters.append(int(np.count_nonzero(_LETTER[text])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.list_(pa.float64())), pa.array(letters, pa.int64()), *batch.columns[2:]],

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.tables import join_checked, nested, stored, unnested
-from ledgerflow.llm.text_hashes import CASELESS_VALUES, ByteHasher, frugal, mixed, shingle_sets
+from ledgerflow.llm.text_hashes import CASELESS_VALUES, ByteHasher, frugal, mixed, pieces, shingle_sets
 
 #: Length of a signature.
 COORDINATES = 48
@@ -55,7 +55,7 @@ def _sketched(words: int):
     @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(CASELESS_VALUES)
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole, 1)):
             sizes, digests, signatures = [], [], []
             for hashes in shingle_sets(batch.column(1), words, hasher):
                 sizes.append(len(hashes))
@@ -78,7 +78,7 @@ def _whole_sets(words: int):
     @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher(CASELESS_VALUES)
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole, 1)):
             sets = [hashes.view(np.int64) for hashes in shingle_sets(batch.column(1), words, hasher)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "hashes"])
 

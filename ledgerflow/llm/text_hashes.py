@@ -113,6 +113,13 @@ def slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def pieces(batch: pa.RecordBatch, texts: int, limit: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch in parts whose texts have about `limit` bytes together, so that results leave the task as they are made."""
+    _, bounds = text_bytes(batch.column(texts))
+    for first, last in slices(bounds, limit):
+        yield batch.slice(first, last - first)
+
+
 def word_bounds(
     data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = WHITE_SPACE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
