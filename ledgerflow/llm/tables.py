@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.tables import fresh_workspace
 
 #: A join side is broadcast only when its measured size is below this; else both sides shuffle.
 BROADCAST_BYTES = 24 * 1024 * 1024
+#: Rows go to Python tasks in batches of about this many bytes; executors hold several at once outside their heap.
+BATCH_BYTES = 4 * 1024 * 1024
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started within hand rows to Python in batches of `BATCH_BYTES`; the session's own limit holds again after."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once to the session's shared folder and read back.
 
@@ -23,7 +38,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{fresh_workspace(spark, name)}/{name}"
-    df.write.parquet(path)
+    with small_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
