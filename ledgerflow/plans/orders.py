@@ -115,7 +115,7 @@ def quarantine_new_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _orphan_payments_before(spark: SparkSession, folder: str, before: str | None) -> DataFrame:
-    state = silver_once(spark, folder, before)
+    state = silver_once(spark, folder, before, tables=["fact_orders"])
     valid, _ = jobs.valid_rows(bronze(spark, folder, PAYMENTS, before), PAYMENTS)
     return integrity.child_orphans(latest_version(valid, PAYMENTS), state["fact_orders"])
 
