@@ -47,7 +47,7 @@ def control_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_since_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders changed after the stored processing mark of orders."""
-    orders = silver_once(spark, folder)["fact_orders"]
+    orders = silver_once(spark, folder, tables=["fact_orders"])["fact_orders"]
     return aggregates.rows_since_watermark(orders, process_control(spark, folder), "orders", "updated_at")
 
 

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerflow.entities import ENTITIES
+from ledgerflow.plans import control
 from ledgerflow.plans.landed import AS_OF, all_bronze, saving
 from ledgerflow.plans.silver import SILVER_TABLES, run_silver
 from ledgerflow.sources.tables import TableStore
 
 
-def test_stored_tables_share_one_pass_over_the_landed_rows(spark, tmp_path):
+def land_empty_lines(spark, folder):
+    """One landed row without values for each entity."""
     for e in ENTITIES.values():
         schema = ", ".join(f"{c} string" for c in [*e.column_names, "source_file"]) + ", landed_at timestamp_ntz"
-        spark.createDataFrame([(None,) * (len(e.column_names) + 2)], schema).write.parquet(f"{tmp_path}/{e.landed_table}.parquet")
+        spark.createDataFrame([(None,) * (len(e.column_names) + 2)], schema).write.parquet(f"{folder}/{e.landed_table}.parquet")
+
+
+def test_stored_tables_share_one_pass_over_the_landed_rows(spark, tmp_path):
+    land_empty_lines(spark, tmp_path)
     store, readers = saving(TableStore(spark, f"{tmp_path}/state"), "r1", SILVER_TABLES), {}
 
     def save(name, df):
@@ -21,3 +29,14 @@ def test_stored_tables_share_one_pass_over_the_landed_rows(spark, tmp_path):
     run_silver(all_bronze(spark, str(tmp_path)), None, AS_OF, save)
     for name in ("orders", "payments", "shipments"):
         assert {t for t, files in readers.items() if f"landed_{name}" in files} == {f"newest_{name}", f"{name}_quarantine"}
+
+
+@pytest.mark.parametrize("report", ["rows_since_watermark"])
+def test_mark_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, report):
+    land_empty_lines(spark, tmp_path)
+    spark.createDataFrame([], control.CONTROL_SCHEMA).write.parquet(f"{tmp_path}/process_control.parquet")
+    stored, write = [], TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, name, run, df: stored.append(name) or write(self, name, run, df))
+    assert getattr(control, report)(spark, str(tmp_path)).count() == 0
+    assert "fact_orders" in stored
+    assert not [name for name in stored if name.endswith("_quarantine")]
