@@ -14,7 +14,7 @@ from ledgerflow.operators import aggregates
 from ledgerflow.operators.merge import advance_watermarks as advance
 from ledgerflow.operators.merge import seed_control
 from ledgerflow.plans.landed import landed, silver_once
-from ledgerflow.plans.silver import State
+from ledgerflow.plans.silver import SALES_TABLES, State
 
 CONTROL_SCHEMA = "source_name string, watermark_column string, last_watermark timestamp_ntz, status string"
 
@@ -64,12 +64,12 @@ def watermark_sources(state: State) -> list[tuple[str, str, DataFrame]]:
 
 def source_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Per source, the greatest change time above its stored mark."""
-    state = silver_once(spark, folder)
+    state = silver_once(spark, folder, tables=SALES_TABLES)
     return aggregates.source_watermarks(watermark_sources(state), process_control(spark, folder))
 
 
 def advance_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Stored marks moved forward to the new source marks; never inserted, never lowered."""
     control = process_control(spark, folder)
-    marks = aggregates.source_watermarks(watermark_sources(silver_once(spark, folder)), control)
+    marks = aggregates.source_watermarks(watermark_sources(silver_once(spark, folder, tables=SALES_TABLES)), control)
     return advance(control, marks)

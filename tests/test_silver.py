@@ -31,7 +31,7 @@ def test_stored_tables_share_one_pass_over_the_landed_rows(spark, tmp_path):
         assert {t for t, files in readers.items() if f"landed_{name}" in files} == {f"newest_{name}", f"{name}_quarantine"}
 
 
-@pytest.mark.parametrize("report", ["rows_since_watermark"])
+@pytest.mark.parametrize("report", ["rows_since_watermark", "advance_watermarks"])
 def test_mark_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, report):
     land_empty_lines(spark, tmp_path)
     spark.createDataFrame([], control.CONTROL_SCHEMA).write.parquet(f"{tmp_path}/process_control.parquet")
