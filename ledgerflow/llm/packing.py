@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 import os
+import string
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ CACHED_WORDS = 500_000
 class WordEncoder:
     """Token ids of texts, as unsigned little-endian 32-bit numbers.
 
-    The tokenizer splits at blanks and between a letter and a full stop or comma, and reads A-Z as a-z, so the
-    ids of a text are those of its parts, and most parts have been met before.
+    The tokenizer splits at blanks and between letters and the signs after them, and reads capitals as small
+    letters, so the ids of a text are those of its parts, and most parts have been met before.
     """
 
     def __init__(self, path: str):
@@ -44,29 +45,44 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        # The model reads a letter beyond ASCII as the signs that stand for its bytes.
+        accented = [chr(c) for c in range(0x80, 0x100) if chr(c).isalpha()]
+        self.byte_signs = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in accented})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [text.replace("\n", " ").split(" ") for text in texts]
         words = set().union(*parts)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = words.difference(self.known)
-        ends = {w: w[-1] for w in new if w[-1:] in (".", ",") and w[-2:-1].lower().isalpha()}
-        stems = {w: (w[:-1] if w in ends else w) for w in new}
-        stems = {w: stem.lower() if stem.isascii() else stem for w, stem in stems.items()}
-        self._learn(list({*stems.values(), *ends.values()}.difference(self.known)))
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[ends[word]] if word in ends else self.known[stem]
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
-
-    def _learn(self, stems: list[str]) -> None:
-        # Plain letters are one word to the tokenizer and need none of its preparation.
-        plain = [s for s in stems if s.isascii() and s.isalpha()]
-        for stem in plain:
-            self.known[stem] = np.array([t.id for t in self.tokenizer.model.tokenize(stem)], "<u4").tobytes()
-        others = [s for s in stems if not (s.isascii() and s.isalpha())]
-        for stem, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[stem] = np.array(code.ids, "<u4").tobytes()
+        known, others = self.known, []
+        for word in words.difference(known):
+            letters = word.rstrip(string.punctuation)
+            if not letters.isalpha() or not (letters.isascii() or max(letters) < "\u0100"):
+                others.append(word)
+                continue
+            stem = letters.lower()
+            code = known.get(stem) or self._letters(stem)
+            if len(letters) < len(word):
+                signs = word[len(letters) :]
+                code += known.get(signs) or self._signs(signs)
+            known[word] = code
+        for word, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[word] = _packed(code.ids)
+        return [b"".join(map(known.__getitem__, p)) for p in parts]
+
+    def _letters(self, stem: str) -> bytes:
+        """Small Latin letters are one word to the tokenizer and need none of its preparation."""
+        spelt = stem if stem.isascii() else stem.translate(self.byte_signs)
+        code = self.known[stem] = _packed([t.id for t in self.tokenizer.model.tokenize(spelt)])
+        return code
+
+    def _signs(self, signs: str) -> bytes:
+        code = self.known[signs] = _packed(self.tokenizer.encode(signs, add_special_tokens=False).ids)
+        return code
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _encoders: dict[str, WordEncoder] = {}

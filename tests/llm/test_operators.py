@@ -19,7 +19,7 @@ from ledgerflow.llm.language_id import document_languages, drop_unidentified, pa
 from ledgerflow.llm.license_scan import scan_licenses
 from ledgerflow.llm.line_dedup import drop_shared_lines
 from ledgerflow.llm.near_dedup import drop_near_duplicates, near_duplicates
-from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.packing import WordEncoder, pack_documents
 from ledgerflow.llm.quality_rules import apply_quality_rules, default_rules, measured
 from ledgerflow.llm.secret_scan import RULES, listed_spans, scan_new_contents, scan_secrets, scan_secrets_once, with_kinds
 from ledgerflow.llm.url_filter import judge_urls
@@ -241,6 +241,29 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert sorted(ends)[1:] == [256] * (len(ends) - 1)
 
 
+def test_words_of_letters_and_signs_skip_the_preparation_of_texts():
+    encoder, prepared = WordEncoder(tokenizer_path()), []
+
+    class Watched:
+        """The tokenizer, with a note of each word that it has to prepare."""
+
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            prepared.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer, tokenizer = Watched(encoder.tokenizer), encoder.tokenizer
+    texts = ["Größe ÉTÉ, niño&&& word.!! plain", "it's 3rd ſtone Σς a\u0301 <|endoftext|>", ""]
+    ids = [np.frombuffer(code, "<u4").tolist() for code in encoder.encode(texts)]
+    assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert set(prepared) == {"it's", "3rd", "ſtone", "Σς", "a\u0301", "<|endoftext|>", ""}
+
+
 def test_packing_holds_the_mixture(spark):
     rows = [(i, "a " * 50, "rare" if i % 5 == 0 else "common") for i in range(2000)]
     pieces = pack_documents(
