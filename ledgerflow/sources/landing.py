@@ -72,13 +72,16 @@ def landing_time(name: Column) -> Column:
 def read_landing(spark: SparkSession, path: str | list[str], columns: list[str], root: str | None = None) -> DataFrame:
     """Read landed CSV with every column as text, binding columns by each file's header.
 
+    Files at any depth below `path` are read, so a folder may hold extracts that were landed as part files.
+
     A first pass finds the header of each file, and files with the same order of columns are then read
     together, so a reordered file reads correctly. A file without a header of exactly the declared
     columns raises ValueError: its rows could not be told apart from others. Adds `source_file`, the
     file's landed name.
     """
     places = [f"_c{i}" for i in range(len(columns))]
-    raw = spark.read.options(**{**CSV_OPTIONS, "header": "false"}).schema(text_schema(places)).csv(path)
+    anywhere = spark.read.options(**{**CSV_OPTIONS, "header": "false"}).option("recursiveFileLookup", "true")
+    raw = anywhere.schema(text_schema(places)).csv(path)
     line = F.array(*places)
     is_header = F.array_sort(line) == F.array(*[F.lit(c) for c in sorted(columns)])
     headers = (
@@ -92,7 +95,7 @@ def read_landing(spark: SparkSession, path: str | list[str], columns: list[str],
         if file.header is None:
             raise ValueError(f"{file.path} has no header with the columns {', '.join(columns)}")
         files[tuple(file.header)].append(file.path)
-    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
+    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").option("recursiveFileLookup", "true")
     parts = [
         reader.schema(text_schema(list(order))).csv(path if len(files) == 1 else paths)
         for order, paths in (files or {tuple(columns): []}).items()

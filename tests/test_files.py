@@ -37,6 +37,13 @@ def test_write_then_read_round_trips_text_and_nulls(spark):
     assert sorted(tuple(r[c] for c in COLUMNS) for r in back.collect()) == sorted(rows)
 
 
+def test_a_folder_of_landed_extracts_is_read_whole(spark, tmp_path):
+    rows = spark.range(6).select(*[F.concat(F.lit(c), "id").alias(c) for c in COLUMNS]).repartition(3)
+    for day in ("2024-03-16", "2024-03-17"):
+        write_landing(rows, f"{tmp_path}/initial", "orders", f"{day} 01:10:00")
+    assert read_landing(spark, f"{tmp_path}/initial", COLUMNS, str(tmp_path)).groupBy("source_file").count().count() == 2
+
+
 def test_read_binds_columns_by_each_files_header(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     _write(f"{root}/a/orders_20240101010000.csv", COLUMNS, [["O1", "1", "P1", "2", "t1", "t2", "S"]])
