@@ -41,7 +41,7 @@ def serving_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def unserved_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that some feed mentions but the fact lacks: why, and the payments and shipment events they hold up."""
-    state = silver_once(spark, folder)
+    state = silver_once(spark, folder, tables=["fact_orders", "order_errors", "payment_errors", "shipment_errors"])
     known = bronze(spark, folder, ORDERS).select("order_id").where("order_id is not null").distinct()
     reasons = state["order_errors"].groupBy("order_id").agg(F.concat_ws("; ", F.sort_array(F.collect_set("error_reason"))).alias("why"))
     paid = state["payment_errors"].groupBy("order_id").agg(F.sum("amount").alias("paid"))

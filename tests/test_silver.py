@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.entities import ENTITIES
-from ledgerflow.plans import control
+from ledgerflow.plans import control, review
 from ledgerflow.plans.landed import AS_OF, all_bronze, saving
 from ledgerflow.plans.silver import SILVER_TABLES, run_silver
 from ledgerflow.sources.tables import TableStore
@@ -40,3 +40,17 @@ def test_mark_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, re
     assert getattr(control, report)(spark, str(tmp_path)).count() == 0
     assert "fact_orders" in stored
     assert not [name for name in stored if name.endswith("_quarantine")]
+
+
+@pytest.mark.parametrize(
+    "report, read, unread",
+    [
+        (review.unserved_orders, {"fact_orders", "payment_errors", "shipment_errors"}, {"orders_quarantine", "fact_payments", "dim_products"}),
+    ],
+)
+def test_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, report, read, unread):
+    land_empty_lines(spark, tmp_path)
+    stored, write = set(), TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, name, run, df: stored.add(name) or write(self, name, run, df))
+    report(spark, str(tmp_path)).collect()
+    assert read <= stored and not unread & stored
