@@ -93,7 +93,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     Rule failures count by their joined reason text; integrity errors by their reason.
     """
-    state = silver_once(spark, folder)
+    state = silver_once(spark, folder, tables=["fact_orders", *(table for _, table, _ in QUARANTINES)])
     parts = [
         state[table]
         .groupBy("error_type", F.col(reason).alias("reason"))
