@@ -129,7 +129,7 @@ def quarantine_payment_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def healed_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders rejected for a missing customer in the first state and clean in the second."""
-    s1, s2 = two_step(spark, folder)
+    s1, s2 = two_step(spark, folder, tables=["stg_customers_valid", "dim_customers", "dim_products", "fact_orders", "order_errors"])
     missing = s1["order_errors"].where(F.col("error_reason") == F.lit(integrity.CUSTOMER_MISSING))
     healed = missing.join(s2["fact_orders"].select("order_id"), "order_id", "left_semi")
     return healed.select("order_id", "error_reason").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.entities import ENTITIES
-from ledgerflow.plans import control, quality, review
+from ledgerflow.plans import control, orders, quality, review
 from ledgerflow.plans.landed import AS_OF, all_bronze, saving
 from ledgerflow.plans.silver import SILVER_TABLES, run_silver
 from ledgerflow.sources.tables import TableStore
@@ -47,6 +47,7 @@ def test_mark_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, re
     [
         (review.unserved_orders, {"fact_orders", "payment_errors", "shipment_errors"}, {"orders_quarantine", "fact_payments", "dim_products"}),
         (quality.quarantine_summary, {"orders_quarantine", "payment_errors"}, {"fact_payments", "fact_shipment_events"}),
+        (orders.healed_orphan_orders, {"fact_orders", "order_errors"}, {"orders_quarantine", "newest_payments", "fact_shipment_events"}),
     ],
 )
 def test_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, report, read, unread):
