@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.entities import ENTITIES
+from ledgerflow.operators.sales import affected_orders
 from ledgerflow.plans import control, orders, quality, review
 from ledgerflow.plans.landed import AS_OF, all_bronze, saving
-from ledgerflow.plans.silver import SILVER_TABLES, run_silver
+from ledgerflow.plans.silver import SILVER_TABLES, run_silver, sales_inputs
 from ledgerflow.sources.tables import TableStore
 
 
@@ -56,3 +57,10 @@ def test_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, report,
     monkeypatch.setattr(TableStore, "write", lambda self, name, run, df: stored.add(name) or write(self, name, run, df))
     report(spark, str(tmp_path)).collect()
     assert read <= stored and not unread & stored
+
+
+def test_two_states_of_a_table_are_joined_once(spark, tmp_path):
+    land_empty_lines(spark, tmp_path)
+    state = sales_inputs(run_silver(all_bronze(spark, str(tmp_path)), None, AS_OF))
+    plan = affected_orders(state, state)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join FullOuter") == len(state)
