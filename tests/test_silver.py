@@ -6,7 +6,7 @@ import pytest
 
 from ledgerflow.entities import ENTITIES
 from ledgerflow.operators.sales import affected_orders
-from ledgerflow.plans import control, orders, quality, review
+from ledgerflow.plans import control, gold, orders, quality, review
 from ledgerflow.plans.landed import AS_OF, all_bronze, saving
 from ledgerflow.plans.silver import SILVER_TABLES, run_silver, sales_inputs
 from ledgerflow.sources.tables import TableStore
@@ -49,6 +49,7 @@ def test_mark_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, re
         (review.unserved_orders, {"fact_orders", "payment_errors", "shipment_errors"}, {"orders_quarantine", "fact_payments", "dim_products"}),
         (quality.quarantine_summary, {"orders_quarantine", "payment_errors"}, {"fact_payments", "fact_shipment_events"}),
         (orders.healed_orphan_orders, {"fact_orders", "order_errors"}, {"orders_quarantine", "newest_payments", "fact_shipment_events"}),
+        (gold.export_fact_append, {"rebuilt", "fact_orders"}, {"fact_sales", "orders_quarantine"}),
     ],
 )
 def test_reports_store_only_what_they_read(spark, tmp_path, monkeypatch, report, read, unread):
