@@ -16,12 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.entities import CUSTOMER_TRACKED, CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity
+from ledgerflow.entities import CUSTOMER_TRACKED, CUSTOMERS, INGESTED_AT, ORDERS, PAYMENTS, PRODUCTS, SHIPMENTS, Entity
 from ledgerflow.functions.threads import at_once
 from ledgerflow.operators.dedup import latest_version
 from ledgerflow.operators.history import current_versions, scd2_history
 from ledgerflow.operators.integrity import child_orphans, order_integrity_errors
-from ledgerflow.operators.merge import newer_rows
+from ledgerflow.operators.merge import newer_rows, only_newer, with_replaced
 from ledgerflow.plans.silver import ERROR_MATCH, quarantine_rows, valid_rows
 from ledgerflow.sources.tables import PartStore, TableStore, Version
 
@@ -33,6 +33,14 @@ CHILD_TABLES = {
 }
 
 
+def newest_with_rivals(newest: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
+    """New rows that rank before the stored row of their key, with that row as `replaced`."""
+    leading = [entity.version, INGESTED_AT]
+    order = [*leading, *[c for c in newest.columns if c not in leading and c not in entity.key]]
+    mine, other = F.struct(*order), F.struct(*[F.col(f"replaced.{c}").alias(c) for c in order])
+    return with_replaced(stored, newest, entity.key).where(F.col("replaced").isNull() | (mine > other))
+
+
 class SilverIncrement:
     """The silver jobs of one run, each from new bronze rows to the next versions of its tables."""
 
@@ -110,13 +118,14 @@ class SilverIncrement:
         healed = [waits.join(parents.select(*on), on, "left_semi").select(*valid.columns) for on, parents in arrived]
         rivals = waits.join(valid.select(*key), key, "left_semi").select(*valid.columns)
         fresh = reduce(DataFrame.unionByName, [*healed, rivals], valid)
-        stored = self.store.matching(self.versions.get(table), fresh, key, valid)
-        newest = latest_version(fresh.withColumn("fresh", F.lit(True)).unionByName(stored.withColumn("fresh", F.lit(False))), entity)
-        judged = self._changed(f"newest_{entity.name}", newest.where("fresh").drop("fresh"))
+        stored = self.store.touched(self.versions.get(table), fresh, key, valid)
+        # The stored row that each new one competes with is kept beside it, so that the table is joined once.
+        newest = self._changed(f"newest_{entity.name}", newest_with_rivals(latest_version(fresh, entity), stored, entity))
+        judged = newest.drop("replaced")
         lacking = self._changed(f"orphan_{entity.name}", orphans(judged))
         held = judged.join(lacking.select(*key), key, "left_semi").select(*judged.columns)
-        clean = judged.join(lacking.select(*key), key, "left_anti").select(*judged.columns)
-        newer = self._changed(entity.name, newer_rows(stored, clean, key, entity.version))
+        clean = newest.join(lacking.select(*key), key, "left_anti").select(*newest.columns)
+        newer = self._changed(entity.name, only_newer(clean, entity.version))
         still = waits.join(judged.select(*key), key, "left_anti").select(*judged.columns)
         return self._written({
             **jobs,

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.entities import ENTITIES
+from ledgerflow.entities import ENTITIES, PAYMENTS
+from ledgerflow.operators.merge import only_newer
 from ledgerflow.operators.sales import affected_orders
 from ledgerflow.plans import control, gold, orders, quality, review
+from ledgerflow.plans.increment import newest_with_rivals
 from ledgerflow.plans.landed import AS_OF, all_bronze, saving
 from ledgerflow.plans.silver import SILVER_TABLES, run_silver, sales_inputs
 from ledgerflow.sources.tables import TableStore
@@ -65,3 +67,13 @@ def test_two_states_of_a_table_are_joined_once(spark, tmp_path):
     state = sales_inputs(run_silver(all_bronze(spark, str(tmp_path)), None, AS_OF))
     plan = affected_orders(state, state)._jdf.queryExecution().analyzed().toString()
     assert plan.count("Join FullOuter") == len(state)
+
+
+def test_new_rows_keep_the_stored_row_that_they_compete_with(spark):
+    row = "'{0}' payment_id, 'O1' order_id, timestamp_ntz'{1}' payment_ts, timestamp_ntz'{2}' _ingested_at"
+    table = lambda *rows: spark.sql(" union all ".join("select " + row.format(*r) for r in rows))
+    stored = table(("older", "2024-02-02", "2024-02-02"), ("same", "2024-02-02", "2024-02-02"), ("newer", "2024-02-02", "2024-02-02"))
+    new = table(("older", "2024-02-01", "2024-03-01"), ("same", "2024-02-02", "2024-03-01"), ("newer", "2024-02-03", "2024-03-01"), ("first", "2024-02-01", "2024-03-01"))
+    ranked = newest_with_rivals(new, stored, PAYMENTS)
+    assert {r["payment_id"]: r["replaced"] is not None for r in ranked.collect()} == {"same": True, "newer": True, "first": False}
+    assert {r["payment_id"] for r in only_newer(ranked, "payment_ts").collect()} == {"newer", "first"}
