@@ -69,6 +69,31 @@ def test_two_states_of_a_table_are_joined_once(spark, tmp_path):
     assert plan.count("Join FullOuter") == len(state)
 
 
+def bronze_rows(spark, name, *rows):
+    """Bronze rows of an entity, given as text without lineage."""
+    e = ENTITIES[name]
+    text = spark.createDataFrame([(*row, "2024-01-01 00:00:00", "made-up.csv") for row in rows], ", ".join(f"{c} string" for c in e.bronze_columns))
+    types = {**dict(e.columns), "_ingested_at": "timestamp_ntz", "_source_file": "string"}
+    return text.selectExpr(*[f"cast({c} as {types[c]}) as {c}" for c in e.bronze_columns])
+
+
+def test_a_later_run_needs_only_new_rows(spark):
+    """An order that waited for its customer, and its payment, follow without being read again."""
+    time = "2024-01-01 00:00:00"
+    nothing = {name: bronze_rows(spark, name) for name in ENTITIES}
+    customer = bronze_rows(spark, "customers", ("1", "Ann", "ann@example.org", "1", "Town", "State", "Land", "2024-01-01", time))
+    first = nothing | {
+        "products": bronze_rows(spark, "products", ("P1", "Pen", "Office", "2.00", "EUR", "2024-01-01", time)),
+        "orders": bronze_rows(spark, "orders", ("O1", "1", "P1", "3", time, time, "NEW")),
+        "payments": bronze_rows(spark, "payments", ("X1", "O1", "6.00", "CARD", time, "SUCCESS")),
+    }
+    s1 = run_silver(first, None, AS_OF)
+    assert s1["fact_orders"].isEmpty() and s1["fact_payments"].isEmpty()
+    s2 = run_silver(nothing | {"customers": customer}, s1, AS_OF)
+    assert [r["order_id"] for r in s2["fact_orders"].collect()] == ["O1"]
+    assert [r["payment_id"] for r in s2["fact_payments"].collect()] == ["X1"]
+
+
 def test_new_rows_keep_the_stored_row_that_they_compete_with(spark):
     row = "'{0}' payment_id, 'O1' order_id, timestamp_ntz'{1}' payment_ts, timestamp_ntz'{2}' _ingested_at"
     table = lambda *rows: spark.sql(" union all ".join("select " + row.format(*r) for r in rows))
