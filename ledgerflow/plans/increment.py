@@ -5,7 +5,7 @@ whose parent is missing waits in a table of its own; when the parent arrives, th
 are judged again. The tables are the same as after a run of the silver jobs over all landed rows. This relies on
 one thing: of two rows of a key with the same change time, the one of the later run has landed later.
 
-Each job also stores the rows that it changed, so that the orders they touch are found without comparing tables.
+Each job also keeps track of the rows that it changed, so that the orders they touch are found without comparing tables.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ class SilverIncrement:
         """The new rows that pass all rules, and the job that adds the others to the quarantine."""
         valid, checked = valid_rows(new, entity, self.as_of if entity is CUSTOMERS else None)
         name = f"{entity.name}_quarantine"
-        return self._changed(f"valid_{entity.name}", valid), {name: lambda: self._recorded(name, quarantine_rows(checked, entity), ["dq_record_id"])}
+        return valid, {name: lambda: self._recorded(name, quarantine_rows(checked, entity), ["dq_record_id"])}
 
     def _merged(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Callable[[], Version]:
         return lambda: self.store.merge(table, self.versions.get(table), self.run, rows, keys)
@@ -106,7 +106,7 @@ class SilverIncrement:
         return self._children(new, SHIPMENTS, self._new_orders(), lambda rows: child_orphans(rows, orders))
 
     def _new_orders(self) -> list[tuple[list[str], DataFrame]]:
-        return [(["order_id"], self.changes.read("orders", self.run).where("replaced is null"))]
+        return [(["order_id"], rows_changed(self.store, self.changes, ORDERS, self.run).where("replaced is null"))]
 
     def _children(
         self, new: DataFrame, entity: Entity, arrived: list[tuple[list[str], DataFrame]], orphans: Callable[[DataFrame], DataFrame]
@@ -120,28 +120,37 @@ class SilverIncrement:
         fresh = reduce(DataFrame.unionByName, [*healed, rivals], valid)
         stored = self.store.touched(self.versions.get(table), fresh, key, valid)
         # The stored row that each new one competes with is kept beside it, so that the table is joined once.
-        newest = self._changed(f"newest_{entity.name}", newest_with_rivals(latest_version(fresh, entity), stored, entity))
+        # Of that row, later steps need to know its version and its order.
+        ranked = newest_with_rivals(latest_version(fresh, entity), stored, entity)
+        before = F.struct(*[F.col(f"replaced.{c}").alias(c) for c in (entity.version, "order_id")])
+        newest = self._changed(f"newest_{entity.name}", ranked.withColumn("replaced", F.when(F.col("replaced").isNotNull(), before)))
         judged = newest.drop("replaced")
         lacking = self._changed(f"orphan_{entity.name}", orphans(judged))
         held = judged.join(lacking.select(*key), key, "left_semi").select(*judged.columns)
         clean = newest.join(lacking.select(*key), key, "left_anti").select(*newest.columns)
-        newer = self._changed(entity.name, only_newer(clean, entity.version))
+        newer = only_newer(clean, entity.version)
         still = waits.join(judged.select(*key), key, "left_anti").select(*judged.columns)
         return self._written({
             **jobs,
             errors: lambda: self._recorded(errors, lacking, ERROR_MATCH[errors]),
             waiting: lambda: self.store.replace(waiting, self.run, still.unionByName(held)),
-            table: self._merged(table, newer.drop("replaced"), key),
+            table: self._merged(table, newer, key),
         })
 
 
-def orders_touched(changes: TableStore, run: str, orders: DataFrame) -> DataFrame:
+def rows_changed(store: PartStore, changes: TableStore, entity: Entity, run: str) -> DataFrame:
+    """The rows of an entity with parents that a run has put into its silver table, each with what it `replaced`."""
+    return store.brought(CHILD_TABLES[entity.name][0], run, changes.read(f"newest_{entity.name}", run))
+
+
+def orders_touched(store: PartStore, changes: TableStore, run: str, orders: DataFrame) -> DataFrame:
     """The orders whose fact row is affected by what a run changed.
 
     An order is touched by its own new version, by a new payment or shipment event (or one that moved away from it), by
     a change of its customer's open version, and by a new version of its product.
     """
-    changed = {name: changes.read(name, run) for name in ("customers", "products", "orders", "payments", "shipments")}
+    changed = {name: changes.read(name, run) for name in ("customers", "products")}
+    changed |= {e.name: rows_changed(store, changes, e, run) for e in (ORDERS, PAYMENTS, SHIPMENTS)}
     own = [changed[name].select("order_id") for name in ("orders", "payments", "shipments")]
     left = [changed[name].select(F.col("replaced.order_id").alias("order_id")) for name in ("payments", "shipments")]
     ids = orders.select("order_id", "customer_id", "product_id")

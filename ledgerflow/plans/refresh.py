@@ -63,9 +63,9 @@ class Workspace:
         return try_read_table(self.spark, f"{self.root}/bronze/{entity.name}")
 
     def silver(self, name: str, versions: dict[str, Version], run: str) -> DataFrame:
-        """A silver table, shaped like the rows that the run has changed in it."""
-        changed = {"dim_customers": "customer_versions", "dim_products": "valid_products", "fact_orders": "valid_orders", "fact_payments": "valid_payments", "fact_shipment_events": "valid_shipments"}
-        return self.state.read(versions.get(name), self.changes.read(changed[name], run))
+        """A silver table, shaped like the rows that the run has judged for it."""
+        judged = {"dim_customers": "customer_versions", "dim_products": "products", "fact_orders": "newest_orders", "fact_payments": "newest_payments", "fact_shipment_events": "newest_shipments"}
+        return self.state.read(versions.get(name), self.changes.read(judged[name], run).drop("replaced"))
 
 
 def ingest_new_files(ws: Workspace, seen: dict[str, int]) -> dict[str, int]:
@@ -149,7 +149,7 @@ def refresh(
             once(name, dict)
 
     def rebuild() -> dict:
-        touched = ws.changes.write("touched_orders", run, orders_touched(ws.changes, run, table("fact_orders")))
+        touched = ws.changes.write("touched_orders", run, orders_touched(ws.state, ws.changes, run, table("fact_orders")))
         sources = [table(t) for t in ("fact_orders", "dim_customers", "dim_products", "fact_payments", "fact_shipment_events")]
         rebuilt = ws.changes.write("fact_sales", run, fact_sales_for(touched, *sources, run_ts))
         return {"fact_sales": ws.state.merge("fact_sales", versions.get("fact_sales"), run, rebuilt, ORDERS.key)}

@@ -18,7 +18,7 @@ from ledgerflow.operators.aggregates import row_counts
 from ledgerflow.operators.merge import upsert_all
 from ledgerflow.operators.sales import latest_staged, order_lookup
 from ledgerflow.plans.landed import SPLIT, landed
-from ledgerflow.sources.tables import PartStore, Version, replace_table, try_read_table
+from ledgerflow.sources.tables import PartStore, Version, try_read_table
 from ledgerflow.streaming.files import batches_after, load_staged
 
 EXPORT_FILE = "export_file"
@@ -71,9 +71,7 @@ def serve_fact_sales(spark: SparkSession, exports: str, store: PartStore, before
     if new is None:
         return before
     new = new.select(*FACT_COLUMN_NAMES)
-    served = store.matching(before.table, new, ["order_id"], new)
-    winners = replace_table(latest_staged(served.unionByName(new)), f"{store.root}/served_rows/run={run}")
-    return Served(store.merge("fact_sales", before.table, run, winners, ["order_id"]), batch)
+    return Served(store.choose("fact_sales", before.table, run, new, ["order_id"], latest_staged), batch)
 
 
 def staging_path(store: PartStore) -> str:

@@ -124,6 +124,24 @@ def test_merges_rewrite_only_the_buckets_of_their_keys(spark):
     assert store.read(one, first).count() == 100
 
 
+def test_a_merged_table_tells_its_new_rows(spark):
+    store = PartStore(spark, tempfile.mkdtemp(prefix="parts-"), buckets=2)
+    one = store.merge("t", None, "r1", spark.range(50).withColumn("v", F.lit(1)), ["id"])
+    changed = spark.createDataFrame([(5, 2), (99, 2)], "id long, v int")
+    store.merge("t", one, "r2", changed, ["id"])
+    assert sorted(map(tuple, store.brought("t", "r2", changed).collect())) == [(5, 2), (99, 2)]
+    assert store.brought("t", "r3", changed).isEmpty()
+
+
+def test_the_best_of_stored_and_new_rows_stays(spark):
+    store = PartStore(spark, tempfile.mkdtemp(prefix="parts-"), buckets=2)
+    best = lambda rows: rows.groupBy("id").agg(F.max("v").alias("v"))
+    rows = lambda *values: spark.createDataFrame(values, "id long, v int")
+    one = store.choose("t", None, "r1", rows((1, 5), (1, 4), (2, 5), (3, 5)), ["id"], best)
+    two = store.choose("t", one, "r2", rows((1, 3), (2, 7), (4, 1)), ["id"], best)
+    assert sorted(map(tuple, store.read(two, rows((0, 0))).collect())) == [(1, 5), (2, 7), (3, 5), (4, 1)]
+
+
 def test_a_step_is_done_once(spark):
     ledger, done = RunLedger(spark, tempfile.mkdtemp(prefix="ledger-")), []
     for _ in range(2):
